@@ -78,9 +78,15 @@ def format_vectors(vectors: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> D
     return vectors.select(*keys, format_entries("terms").alias("line"))
 
 
+def tie_key(score: Column) -> Column:
+    """The score to ten significant digits, so that scores equal up to
+    rounding noise tie and fall back to the term order."""
+    return F.format_string("%.9e", score).cast("double")
+
+
 def top_terms_per_document(scores: DataFrame, k: int = 10) -> DataFrame:
     """doc_id, rank_pos, term, score for each document's ``k`` best terms."""
-    w = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("term"))
+    w = Window.partitionBy("doc_id").orderBy(F.desc(tie_key(F.col("score"))), F.asc("term"))
     ranked = scores.select("doc_id", "term", "score", F.row_number().over(w).alias("rank_pos"))
     return ranked.filter(F.col("rank_pos") <= k).select(
         "doc_id", F.col("rank_pos").cast("int"), "term", "score"
