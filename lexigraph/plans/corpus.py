@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import sketches, tfidf
 from lexigraph.operators.segment import Lexicon, segment_terms
-from lexigraph.session import read_table
+from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
 from lexigraph.sources.lexicon import dictionary_words as lexicon_words
 from lexigraph.sources.lines import distinct_lines
+from lexigraph.sources.tables import write_table
 
 
 def corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,8 +46,11 @@ def corpus_scan(spark: SparkSession, tables: str) -> DataFrame:
     return documents(spark, tables)
 
 
-def validate_corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return corpus_src.validate_corpus_lines(corpus_lines(spark, tables))
+def validate_corpus_lines(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Every line's verdict; rejected lines are also written to a quarantine table."""
+    verdicts = corpus_src.validate_corpus_lines(corpus_lines(spark, tables))
+    write_table(verdicts.filter(~F.col("is_valid")), quarantine or scratch_path(spark, "corpus-quarantine"))
+    return verdicts
 
 
 def dictionary_words(spark: SparkSession, tables: str) -> DataFrame:

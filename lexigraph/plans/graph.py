@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as graph_ops
 from lexigraph.operators.iterate import RankIteration
-from lexigraph.session import read_table
+from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import adjacency
+from lexigraph.sources.tables import write_table
 
 
 def rank_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,8 +31,11 @@ def adjacency_scan(spark: SparkSession, tables: str) -> DataFrame:
     return adjacency.strict_graph_lines(rank_lines(spark, tables))
 
 
-def validate_rank_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return adjacency.validate_rank_lines(rank_lines(spark, tables))
+def validate_rank_lines(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Every line's verdict; invalid lines are also written to a quarantine table."""
+    verdicts = adjacency.validate_rank_lines(rank_lines(spark, tables))
+    write_table(verdicts.filter(~F.col("is_valid")), quarantine or scratch_path(spark, "rank-quarantine"))
+    return verdicts
 
 
 def out_degree(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexigraph.operators import stagestats
-from lexigraph.session import read_table
+from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import stage as stage_src
+from lexigraph.sources.tables import write_table
 
 
 def stage_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -17,8 +18,10 @@ def term_stats_scan(spark: SparkSession, tables: str) -> DataFrame:
     return stage_src.parse_stage_lines(stage_lines(spark, tables))
 
 
-def validate_stage_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return stage_src.rejected_stage_lines(stage_lines(spark, tables))
+def validate_stage_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Lines later stages would drop, written as a quarantine table and returned."""
+    report = stage_src.rejected_stage_lines(stage_lines(spark, tables))
+    return write_table(report, output or scratch_path(spark, "stage-quarantine"))
 
 
 def source_file_filter(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import lines as line_ops
 from lexigraph.operators import sketches, words
-from lexigraph.session import read_table
+from lexigraph.session import read_table, scratch_path
 from lexigraph.sources.lines import distinct_lines, distinct_lines_with_copies
+from lexigraph.sources.tables import write_table
 
 # Heavy words make up at least this share of all words; the summary is sized
 # so that its counters are off by less than a tenth of that share.
@@ -51,10 +52,12 @@ def word_count_folded(spark: SparkSession, tables: str) -> DataFrame:
     return words.folded_word_count(text_lines(spark, tables))
 
 
-def distinct_text_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return distinct_lines_with_copies(read_table(spark, tables, "text_lines")).select(
+def distinct_text_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One row per line with its copy count, written as a table and returned."""
+    lines = distinct_lines_with_copies(read_table(spark, tables, "text_lines")).select(
         "file_name", "line_no", "value", "file_time", "loaded_at", "copies"
     )
+    return write_table(lines, output or scratch_path(spark, "distinct-lines"))
 
 
 def repeated_file_loads(spark: SparkSession, tables: str) -> DataFrame:

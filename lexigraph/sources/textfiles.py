@@ -136,23 +136,3 @@ def write_routed_kv_text(df: DataFrame, shard: str, key: str, value: str, path:
     ordered.select(
         F.col(shard), F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("value")
     ).write.mode("overwrite").partitionBy(shard).text(path)
-
-
-def read_lines_in_file_order(spark: SparkSession, path: str) -> DataFrame:
-    """Lines under ``path`` split at LF, with their order of appearance.
-
-    Returns file_name (relative), value and ``_order``, a sortable tuple of
-    (file, block start, row within the read) that follows the file contents.
-    """
-    raw = (
-        spark.read.option("recursiveFileLookup", "false")
-        .option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-            "value",
-        )
-    )
-    return raw
