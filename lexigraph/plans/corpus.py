@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import sketches, tfidf
+from lexigraph.operators import clustering, similarity, sketches, tfidf
 from lexigraph.operators.segment import Lexicon, segment_terms
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
@@ -117,3 +117,19 @@ def repeated_corpus_ids(spark: SparkSession, tables: str) -> DataFrame:
 def approx_document_frequency(spark: SparkSession, tables: str) -> DataFrame:
     est = sketches.approx_distinct_per_key(terms(spark, tables), "term", "doc_id")
     return est.select("term", F.col("estimate").alias("df_est"))
+
+
+def similar_document_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Every pair of documents with TF-IDF cosine similarity of at least 0.9."""
+    return similarity.similar_pairs(_scores(spark, tables), 0.9)
+
+
+def approx_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate pairs (cosine >= 0.9) found through LSH bands, with exact cosines."""
+    return similarity.lsh_pairs(_scores(spark, tables), 0.9)
+
+
+def tfidf_kmeans_clusters(spark: SparkSession, tables: str, k: int = 8, rounds: int = 10) -> DataFrame:
+    """doc_id, cluster, similarity: topics from spherical k-means on TF-IDF vectors."""
+    vectors = similarity.unit_vectors(_scores(spark, tables))
+    return clustering.spherical_kmeans(vectors, k, rounds)
