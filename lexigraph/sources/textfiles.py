@@ -31,7 +31,7 @@ def qualified_folder(spark: SparkSession, path: str) -> str:
 
 
 def files_with_bom(spark: SparkSession, path: str) -> DataFrame:
-    """Paths (as Spark reports them) of the files under ``path`` that start with a BOM.
+    """Paths of the files under ``path`` that start with a BOM, not percent-encoded.
 
     Lists the tree without reading file contents, then reads three bytes
     per file inside the tasks.
@@ -40,12 +40,16 @@ def files_with_bom(spark: SparkSession, path: str) -> DataFrame:
     def starts_with_bom(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
+        from urllib.parse import quote, urlsplit
+
         for pdf in batches:
             flags = []
             for uri in pdf["path"]:
-                if uri.startswith("file:") and not uri.startswith("file://"):
-                    uri = "file://" + uri[len("file:"):]
-                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                parts = urlsplit(uri)
+                if parts.scheme in ("", "file"):
+                    filesystem, inner = pafs.LocalFileSystem(), parts.path
+                else:
+                    filesystem, inner = pafs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}{quote(parts.path)}")
                 with filesystem.open_input_stream(inner) as stream:
                     flags.append(stream.read(3) == b"\xef\xbb\xbf")
             yield pd.DataFrame({"path": pdf["path"], "bom": flags})
@@ -69,7 +73,7 @@ def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -
     if lf_only:
         reader = reader.option("lineSep", "\n")
     raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
+        _decoded_path(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
@@ -90,15 +94,17 @@ def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -
             "_path",
             F.when(F.col("_bom"), F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value")).alias("value"),
         )
-    prefix = qualified_folder(spark, path) + "/"
-    relative = F.substring(_decoded_path(F.col("_path")), len(_unquote(prefix)) + 1, 1 << 30)
-    return lines.select(relative.alias("file_name"), "value")
+    return lines.select(relative_path(spark, path, F.col("_path")).alias("file_name"), "value")
 
 
-def _unquote(uri: str) -> str:
-    from urllib.parse import unquote
+def relative_path(spark: SparkSession, folder: str, path: Column) -> Column:
+    """``path`` (a decoded file URI under ``folder``) relative to ``folder``."""
+    from urllib.parse import unquote, urlsplit
 
-    return unquote(uri)
+    folder_path = unquote(urlsplit(qualified_folder(spark, folder)).path).rstrip("/")
+    # Any scheme and authority spelling, then the folder's own path.
+    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?\Q" + folder_path + r"\E/"
+    return F.regexp_replace(path, pattern, "")
 
 
 def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
