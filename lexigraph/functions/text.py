@@ -24,6 +24,14 @@ DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # ideographic space U+3000.
 LEXICON_TRIM_PATTERN = r"^[\s\x{3000}]+|[\s\x{3000}]+$"
 
+# A whole adjacency line that parses: a node field, then a decimal rank
+# field, then anything after a delimiter.  One match per line, so a filter on
+# it stays cheap wherever the optimizer places it.
+VALID_RANK_LINE = (
+    r"^[ \t\n\r\f]*[^ \t\n\r\f]+[ \t\n\r\f]+[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"(?:[ \t\n\r\f][\s\S]*)?\z"
+)
+
 # Pattern of the score text: thousands commas, up to five decimals rounded
 # half-even, no trailing zeros ('0' for zero).
 SCORE_FORMAT = "#,##0.#####"

@@ -18,16 +18,30 @@ DAMPING = 0.8
 TELEPORT = 0.25
 
 
+def link_targets(lines: DataFrame, *cols) -> DataFrame:
+    """``cols`` and one row per link occurrence, as ``dst``.
+
+    ``explode`` would let the optimizer add a non-empty-links filter below
+    the parse and evaluate the field split twice; ``explode_outer`` followed
+    by a null filter on the generated column keeps the split single.
+    """
+    return lines.select(*cols, F.explode_outer("links").alias("dst")).filter(F.col("dst").isNotNull())
+
+
 def rank_contributions(lines: DataFrame) -> DataFrame:
     """file_name, line_no, pos, src, dst, share for every link of every line."""
     k = F.size("links")
-    return lines.select(
-        "file_name",
-        "line_no",
-        F.col("id").alias("src"),
-        F.posexplode("links").alias("pos", "dst"),
-        (F.col("rank") / k).alias("share"),
-    ).select("file_name", "line_no", F.col("pos").cast("int"), "src", "dst", "share")
+    return (
+        lines.select(
+            "file_name",
+            "line_no",
+            F.col("id").alias("src"),
+            F.posexplode_outer("links").alias("pos", "dst"),
+            (F.col("rank") / k).alias("share"),
+        )
+        .filter(F.col("dst").isNotNull())
+        .select("file_name", "line_no", F.col("pos").cast("int"), "src", "dst", "share")
+    )
 
 
 def rank_inflow(contributions: DataFrame) -> DataFrame:
@@ -37,8 +51,8 @@ def rank_inflow(contributions: DataFrame) -> DataFrame:
 
 def line_inflow(lines: DataFrame) -> DataFrame:
     """id, inflow straight from lines, without keeping per-link positions."""
-    shares = lines.select(F.explode("links").alias("id"), (F.col("rank") / F.size("links")).alias("share"))
-    return shares.groupBy("id").agg(F.sum("share").alias("inflow"))
+    shares = link_targets(lines, (F.col("rank") / F.size("links")).alias("share"))
+    return shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
 
 
 def merged_links(lines: DataFrame) -> DataFrame:
@@ -80,7 +94,7 @@ def pagerank_step(lines: DataFrame, damping: float = DAMPING, teleport: float |
 
 def node_ids(lines: DataFrame) -> DataFrame:
     """id of every node: line ids and link targets."""
-    return lines.select("id").union(lines.select(F.explode("links").alias("id"))).distinct()
+    return lines.select("id").union(link_targets(lines).select(F.col("dst").alias("id"))).distinct()
 
 
 def graph_nodes(lines: DataFrame) -> DataFrame:
@@ -95,8 +109,8 @@ def graph_nodes(lines: DataFrame) -> DataFrame:
         F.size("links").cast("bigint").alias("out_degree"),
         F.lit(0).cast("bigint").alias("in_degree"),
     )
-    targets = lines.select(
-        F.explode("links").alias("id"),
+    targets = link_targets(lines).select(
+        F.col("dst").alias("id"),
         F.lit(0).cast("bigint").alias("n_lines"),
         F.lit(0).cast("bigint").alias("out_degree"),
         F.lit(1).cast("bigint").alias("in_degree"),

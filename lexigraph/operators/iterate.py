@@ -6,19 +6,25 @@ all its lines.  The update is
 
     r'(v) = damping * sum over link occurrences u -> v of r(u) / k(u) + c
 
-with k(u) the link count of u and c the teleport term.
-
-Layout for scale: distinct edges carry a weight (occurrences / k(u)) and
-are written once, hash-partitioned by (src, bucket).  A source with more
-distinct edges than one partition's share is split into several buckets,
-so no task holds a hot node's whole edge list.  Each step then moves only
-node-sized data: ranks of sources go to their edge partitions (hot ones
-copied once per bucket), and shares are summed with partial aggregation by
-target.  Edges and nodes are written once as bucketed tables in the shared
-checkpoint folder, so their layout survives lost executors and is known to
-the planner.  A block of updates runs as one job, and its
-last ranks are written to the same folder, which bounds lineage and
-recomputation.
+with k(u) the link count of u and c the teleport term.  Every rank has the
+form r(v) = c + damping * inflow(v), so the iteration carries only the
+sparse inflow table (nodes that receive links):
+
+    inflow'(v) = c * W(v) + damping * sum over u -> v of w(u, v) * inflow(u)
+
+where w(u, v) is the share of u's links that point at v and W(v) the sum of
+w over all u; the first term is computed once.
+
+Layout for scale: edges of ordinary sources are written once as a table
+bucketed by source.  Inflow comes out of the aggregation hash-partitioned
+by node with the same partition count, so the join of inflow with those
+edges needs no shuffle, and each update shuffles once: the partially
+aggregated sums by target.  Sources with more distinct edges than one
+partition's share are hot: their edges are kept apart, spread evenly, and
+joined with a broadcast of the hot sources' inflow (at most one row per
+partition), so no task holds a hot node's whole edge list.  Blocks of
+updates run as one job; each block's result is written to the shared
+checkpoint folder, which cuts lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -29,8 +35,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.operators.graph import DAMPING, TELEPORT, line_inflow, merged_links
-from lexigraph.session import materialize, scratch_path, shuffle_partitions
+from lexigraph.operators.graph import DAMPING, TELEPORT, line_inflow, link_targets, merged_links
+from lexigraph.session import scratch_path, shuffle_partitions
 
 # Smallest number of distinct edges that makes a source count as hot.
 MIN_HOT_EDGES = 10_000
@@ -56,147 +62,176 @@ class RankIteration:
         nodes = (
             lines.select("id", F.size("links").alias("k"), F.col("rank"))
             .unionByName(
-                lines.select(
-                    F.explode("links").alias("id"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("rank")
+                link_targets(lines).select(
+                    F.col("dst").alias("id"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("rank")
                 )
             )
             .groupBy("id")
             .agg(F.sum("k").alias("k"), F.sum("rank").alias("rank0"))
         )
-        self.nodes = self._bucketed(nodes, "nodes", ["id"])
+        self.nodes = self._bucketed(nodes, "nodes", "id")
         self.node_count = self.nodes.count()
         if teleport is None:
             self.constant = (1.0 - damping) / self.node_count if self.node_count else 0.0
         else:
             self.constant = (1.0 - damping) * teleport
 
-        edges = (
-            lines.select(F.col("id").alias("src"), F.explode("links").alias("dst"))
-            .groupBy("src", "dst")
-            .agg(F.count(F.lit(1)).alias("mult"))
+        edges = link_targets(lines, F.col("id").alias("src")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+        out_k = self.nodes.filter(F.col("k") > 0).select(F.col("id").alias("src"), "k")
+        weighted = self._parquet(
+            edges.join(out_k, "src").select("src", "dst", (F.col("mult") / F.col("k")).alias("w")), "edges"
         )
-        fan = edges.groupBy("src").agg(F.count(F.lit(1)).alias("e"))
+        fan = weighted.groupBy("src").agg(F.count(F.lit(1)).alias("e"))
         n_edges = fan.agg(F.sum("e")).first()[0] or 0
         per_task = max(MIN_HOT_EDGES, math.ceil(n_edges / p))
         # Hot sources number at most n_edges / per_task <= p: a proven bound,
-        # so this table may be broadcast.
-        hot = fan.filter(F.col("e") > per_task).select("src", F.ceil(F.col("e") / per_task).cast("int").alias("nb"))
-        self.hot = materialize(hot)
+        # so they and their inflow rows may be broadcast.
+        self.hot = self._parquet(fan.filter(F.col("e") > per_task).select("src"), "hot")
         self.has_hot = not self.hot.isEmpty()
-        out_k = self.nodes.filter(F.col("k") > 0).select(F.col("id").alias("src"), "k")
-        weighted = edges.join(out_k, "src").select("src", "dst", (F.col("mult") / F.col("k")).alias("w"))
         if self.has_hot:
-            bucket = F.when(F.col("nb").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("nb")).cast("int"))
-            weighted = weighted.join(F.broadcast(self.hot), "src", "left").withColumn("bkt", bucket).drop("nb")
+            cold = weighted.join(F.broadcast(self.hot), "src", "left_anti")
+            self.hot_edges = self._parquet(
+                weighted.join(F.broadcast(self.hot), "src").repartition(p, "src", "dst"), "hot-edges"
+            )
         else:
-            weighted = weighted.withColumn("bkt", F.lit(0))
-        self.edges = self._bucketed(weighted, "edges", ["src", "bkt"])
+            cold = weighted
+            self.hot_edges = None
+        self.cold_edges = self._bucketed(cold, "cold-edges", "src")
+        self.base = self._parquet(
+            weighted.groupBy(F.col("dst").alias("id")).agg((F.lit(self.constant) * F.sum("w")).alias("inflow")),
+            "base",
+        )
 
-    def _bucketed(self, df: DataFrame, label: str, keys: list[str]) -> DataFrame:
-        """Write ``df`` once as a table bucketed by ``keys`` and read it back."""
-        name = f"lexigraph_{label}_{uuid.uuid4().hex}"
+    # -- storage ---------------------------------------------------------------
+
+    def _bucketed(self, df: DataFrame, label: str, key: str) -> DataFrame:
+        """Write ``df`` once as a table bucketed by ``key`` and read it back."""
+        name = f"lexigraph_{label.replace('-', '_')}_{uuid.uuid4().hex}"
         (
-            df.repartition(self.partitions, *keys)
-            .write.bucketBy(self.partitions, *keys)
+            df.repartition(self.partitions, key)
+            .write.bucketBy(self.partitions, key)
             .option("path", scratch_path(self.spark, label))
             .saveAsTable(name)
         )
         self._tables.append(name)
         return self.spark.table(name)
 
+    def _parquet(self, df: DataFrame, label: str) -> DataFrame:
+        path = scratch_path(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def close(self) -> None:
         """Forget the staging tables; their files stay with the checkpoints."""
         for name in self._tables:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self._tables = []
 
-    # -- ranks are (id, rank) over all nodes ----------------------------------
-
-    def initial_ranks(self) -> DataFrame:
-        """Each node's summed line ranks; 0 for nodes seen only as targets."""
-        return self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank"))
+    # -- inflow is (id, inflow) over nodes that receive links ------------------
 
-    def first_step(self) -> DataFrame:
-        """The update applied to the lines themselves, one share per line."""
-        return self._finish(line_inflow(self.lines))
+    def first_inflow(self) -> DataFrame:
+        """Inflow of the first update, one share per line."""
+        return line_inflow(self.lines)
 
-    def step(self, ranks: DataFrame) -> DataFrame:
-        """One node-level update of ``ranks`` (lazy)."""
-        p = self.partitions
-        spread = ranks.select(F.col("id").alias("src"), "rank")
+    def step(self, inflow: DataFrame) -> DataFrame:
+        """The next inflow (lazy): one shuffle, of partial sums by target."""
+        d = F.lit(self.damping)
+        cold = self.cold_edges.join(inflow.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (d * F.col("w") * F.col("inflow")).alias("inflow")
+        )
+        parts = self.base.unionByName(cold)
         if self.has_hot:
-            # Copy a hot source's rank to each of its edge buckets.
-            spread = spread.join(F.broadcast(self.hot), "src", "left").select(
-                "src", "rank", F.explode(F.sequence(F.lit(0), F.coalesce("nb", F.lit(1)) - 1)).alias("bkt")
+            hot_in = inflow.withColumnRenamed("id", "src").join(F.broadcast(self.hot), "src", "left_semi")
+            hot = self.hot_edges.join(F.broadcast(hot_in), "src").select(
+                F.col("dst").alias("id"), (d * F.col("w") * F.col("inflow")).alias("inflow")
             )
-        else:
-            spread = spread.withColumn("bkt", F.lit(0))
-        spread = spread.repartition(p, "src", "bkt")
-        shares = self.edges.join(spread.hint("shuffle_hash"), ["src", "bkt"]).select(
-            "dst", (F.col("w") * F.col("rank")).alias("share")
-        )
-        inflow = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("inflow"))
-        return self._finish(inflow)
+            parts = parts.unionByName(hot)
+        return parts.groupBy("id").agg(F.sum("inflow").alias("inflow"))
 
-    def _finish(self, inflow: DataFrame) -> DataFrame:
+    def ranks(self, inflow: DataFrame) -> DataFrame:
+        """id, rank for every node from an inflow table."""
         return self.nodes.select("id").join(inflow, "id", "left").select(
-            "id", (F.lit(self.damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit(self.constant)).alias("rank")
+            "id", (F.lit(self.constant) + F.lit(self.damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
 
-    def _save(self, ranks: DataFrame, prev: DataFrame) -> tuple[DataFrame, object]:
-        """Write ranks with their change since ``prev``; return them read back and stats.
+    def initial_ranks(self) -> DataFrame:
+        """Each node's summed line ranks; 0 for nodes seen only as targets."""
+        return self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank"))
 
-        The write cuts the lineage: later steps read the files in the shared
-        checkpoint folder, whatever happens to executors meanwhile.
+    def _save(self, inflow: DataFrame, prev: DataFrame | None):
+        """Write inflow with its change since ``prev``; return it read back and stats.
+
+        Stats are total_rank, l1_change and min_rank of the ranks it implies.
+        Without ``prev`` the change is taken against the initial ranks.
         """
-        path = scratch_path(self.spark, "ranks")
-        changed = ranks.join(prev.withColumnRenamed("rank", "_old"), "id", "left").select(
-            "id", "rank", F.abs(F.col("rank") - F.coalesce("_old", F.lit(0.0))).alias("change")
-        )
+        path = scratch_path(self.spark, "inflow")
+        d, c = self.damping, self.constant
+        if prev is None:
+            changed = (
+                self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("r0"))
+                .join(inflow, "id", "left")
+                .select(
+                    "id",
+                    "inflow",
+                    F.abs(F.lit(c) + F.lit(d) * F.coalesce("inflow", F.lit(0.0)) - F.col("r0")).alias("change"),
+                )
+            )
+        else:
+            changed = inflow.join(prev.withColumnRenamed("inflow", "_old"), "id", "full").select(
+                "id",
+                "inflow",
+                (F.lit(d) * F.abs(F.coalesce("inflow", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))).alias("change"),
+            )
         changed.write.parquet(path)
         saved = self.spark.read.parquet(path)
-        stats = saved.agg(
-            F.sum("rank").alias("total_rank"), F.sum("change").alias("l1_change"), F.min("rank").alias("min_rank")
+        row = saved.agg(
+            F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("s"),
+            F.count("inflow").alias("n"),
+            F.min("inflow").alias("m"),
+            F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"),
         ).first()
-        return saved.select("id", "rank"), stats
+        total = self.node_count * c + d * row.s
+        min_rank = c + d * (row.m if row.n == self.node_count and row.m is not None else 0.0)
+        stats = {"total_rank": total, "l1_change": row.l1, "min_rank": min_rank}
+        return saved.filter(F.col("inflow").isNotNull()).select("id", "inflow"), stats
 
     def _iterate(self, block: int = 1):
-        """Yield (step, ranks, stats) after every ``block`` updates.
+        """Yield (step, inflow, stats) after the first update and every ``block`` more.
 
         The updates of one block form a single plan and run as one job; only
-        the block's last ranks are written.
+        the block's last inflow is written.
         """
-        ranks, stats = self._save(self.first_step(), self.initial_ranks())
+        inflow, stats = self._save(self.first_inflow(), None)
         s = 1
-        yield s, ranks, stats
+        yield s, inflow, stats
         while True:
-            prev = ranks
+            prev = inflow
             for _ in range(block - 1):
                 prev = self.step(prev)
-            ranks, stats = self._save(self.step(prev), prev)
+            inflow, stats = self._save(self.step(prev), prev)
             s += block
-            yield s, ranks, stats
+            yield s, inflow, stats
 
     def run_steps(self, steps: int) -> DataFrame:
-        """Ranks after exactly ``steps`` updates, the first from the lines."""
+        """id, rank after exactly ``steps`` updates, the first from the lines."""
         it = self._iterate(block=max(steps - 1, 1))
-        s, ranks, _ = next(it)
+        s, inflow, _ = next(it)
         if s < steps:
-            s, ranks, _ = next(it)
-        return ranks
+            s, inflow, _ = next(it)
+        return self.ranks(inflow)
 
     def history(self, steps: int) -> DataFrame:
         """step, total_rank, l1_change for steps 1..``steps``."""
         rows = []
         for s, _, stats in self._iterate():
-            rows.append((s, stats.total_rank, stats.l1_change))
+            rows.append((s, stats["total_rank"], stats["l1_change"]))
             if s >= steps:
                 break
         # One row per step: a handful of numbers computed by the cluster.
         return self.spark.createDataFrame(rows, "step int, total_rank double, l1_change double")
 
     def converge(self, rel_tol: float = 5e-7, max_steps: int = 1000, block: int = 8) -> tuple[DataFrame, int]:
-        """Ranks at the fixed point and the number of updates taken.
+        """id, rank at the fixed point, and the number of updates taken.
 
         The update shrinks L1 distances by ``damping``, so after a step that
         moved ranks by d in L1 no node is further than
@@ -204,13 +239,11 @@ class RankIteration:
         once that bound is below ``rel_tol`` times the smallest rank.
         """
         factor = self.damping / (1.0 - self.damping)
-        for s, ranks, stats in self._iterate(block):
-            if stats is None or stats.l1_change is None:
-                return ranks, s
+        for s, inflow, stats in self._iterate(block):
             # The first update works per line, not per node, so the bound
             # holds from the second update on.
-            if s >= 2 and stats.l1_change * factor <= rel_tol * (stats.min_rank or 0.0):
-                return ranks, s
+            if s >= 2 and stats["l1_change"] * factor <= rel_tol * stats["min_rank"]:
+                return self.ranks(inflow), s
             if s >= max_steps:
                 raise RuntimeError(f"ranks did not settle within {max_steps} updates")
         raise AssertionError("unreachable")

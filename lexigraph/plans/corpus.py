@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import clustering, similarity, sketches, tfidf
-from lexigraph.operators.segment import Lexicon, segment_terms
+from lexigraph.operators.segment import Lexicon, segment_with_lexicon
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
 from lexigraph.sources.lexicon import dictionary_words as lexicon_words
@@ -35,7 +35,8 @@ def lexicon(spark: SparkSession, tables: str) -> Lexicon:
 def terms(spark: SparkSession, tables: str, docs: DataFrame | None = None) -> DataFrame:
     """file_name, line_no, doc_id, pos, term for every kept term."""
     docs = documents(spark, tables) if docs is None else docs
-    return segment_terms(docs, lexicon(spark, tables), keep=("file_name", "line_no", "doc_id"))
+    lex = read_table(spark, tables, "lexicon")
+    return segment_with_lexicon(docs, lex, keep=("file_name", "line_no", "doc_id"))
 
 
 def term_frequency(spark: SparkSession, tables: str) -> DataFrame:

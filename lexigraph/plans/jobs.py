@@ -15,7 +15,7 @@ from lexigraph.operators import graph as graph_ops
 from lexigraph.operators import stagestats, tfidf, words
 from lexigraph.operators.iterate import RankIteration
 from lexigraph.operators.ordering import with_global_position
-from lexigraph.operators.segment import segment_terms
+from lexigraph.operators.segment import segment_with_lexicon
 from lexigraph.operators.storage import file_inventory
 from lexigraph.plans import corpus as corpus_plan
 from lexigraph.plans import graph as graph_plan
@@ -83,7 +83,7 @@ def word_count_job(spark: SparkSession, input_folder: str, output: str) -> DataF
 SHARDS = 3
 
 
-def stage_one_rows(docs: DataFrame, lexicon) -> tuple[DataFrame, DataFrame]:
+def stage_one_rows(docs: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantined): shard, key, n for stage one, and ids with '_'.
 
     Ids holding '_' cannot be packed into ``term_id`` keys; their lines are
@@ -91,7 +91,7 @@ def stage_one_rows(docs: DataFrame, lexicon) -> tuple[DataFrame, DataFrame]:
     """
     quarantined = docs.filter(F.col("doc_id").contains("_"))
     kept = docs.filter(~F.col("doc_id").contains("_"))
-    tf = tfidf.term_frequency(segment_terms(kept, lexicon, keep=("doc_id",)))
+    tf = tfidf.term_frequency(segment_with_lexicon(kept, lexicon, keep=("doc_id",)))
     key = F.concat(F.col("term"), F.lit("_"), F.col("doc_id"))
     term_rows = tf.select(
         F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int").alias("shard"), key.alias("key"), F.col("tf").alias("n")
@@ -112,7 +112,7 @@ def tfidf_stage_one_job(spark: SparkSession, tables: str, output: str | None = N
     lines = corpus_plan.corpus_lines(spark, tables)
     parsed = corpus_src.parse_corpus_lines(lines)
     docs = parsed.filter("is_valid").select("file_name", "line_no", "doc_id", "text")
-    rows, quarantined = stage_one_rows(docs, corpus_plan.lexicon(spark, tables))
+    rows, quarantined = stage_one_rows(docs, read_table(spark, tables, "lexicon"))
     write_routed_kv_text(rows, "shard", "key", "n", output)
     write_table(parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "value", "reason"), output + "_rejects")
     write_table(quarantined, output + "_quarantine")
@@ -195,7 +195,7 @@ def tfidf_corpus_job(spark: SparkSession, tables: str, output: str | None = None
     parsed = corpus_src.parse_corpus_lines(lines)
     write_table(parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "value", "reason"), output + "_rejects")
     docs = parsed.filter("is_valid").select("file_name", "line_no", "doc_id", "text")
-    tf = tfidf.term_frequency(segment_terms(docs, corpus_plan.lexicon(spark, tables), keep=("doc_id",)))
+    tf = tfidf.term_frequency(segment_with_lexicon(docs, read_table(spark, tables, "lexicon"), keep=("doc_id",)))
     out = corpus_lines_out(tfidf.tfidf_scores(tf, tfidf.document_count(docs)))
     out.select(F.col("line").alias("value")).write.mode("overwrite").text(output)
     back = spark.read.option("lineSep", "\n").text(output)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import tfidf
-from lexigraph.operators.segment import Lexicon, segment_terms
+from lexigraph.operators.segment import segment_with_lexicon
 from lexigraph.plans.jobs import corpus_lines_out
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
@@ -64,7 +64,6 @@ def tfidf_resumable(
     """Run or resume the staged TF-IDF job under ``root``; return doc_id, line."""
     fp = input_fingerprint(spark, [corpus_lines, lexicon])
     folder = {s: f"{root.rstrip('/')}/{s}-{fp}" for s in STAGES}
-    lex = Lexicon.from_table(lexicon)
     docs = corpus_src.corpus_documents(distinct_lines(corpus_lines))
 
     def run(stage: str, build) -> None:
@@ -73,7 +72,7 @@ def tfidf_resumable(
         if stop_after == stage:
             raise StopAfter(stage)
 
-    run("tf", lambda: tfidf.term_frequency(segment_terms(docs, lex, keep=("doc_id",))))
+    run("tf", lambda: tfidf.term_frequency(segment_with_lexicon(docs, lexicon, keep=("doc_id",))))
     run("ndocs", lambda: tfidf.document_count(docs))
     tf = spark.read.parquet(folder["tf"])
     run("df", lambda: tfidf.document_frequency(tf))

@@ -44,8 +44,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Load one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    stored as one large row group would be parsed by a single task.  Such a
+    scan is redistributed round-robin; a scan that already has enough
+    partitions, as large inputs do, is left as it is and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

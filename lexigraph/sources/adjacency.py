@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.functions.text import is_decimal, whitespace_fields
+from lexigraph.functions.text import VALID_RANK_LINE, is_decimal, whitespace_fields
 
 
 def parse_rank_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -43,9 +43,21 @@ def validate_rank_lines(lines: DataFrame) -> DataFrame:
     return parse_rank_lines(lines).select("file_name", "line_no", "value", "is_valid", "reason")
 
 
-def graph_lines(lines: DataFrame) -> DataFrame:
-    """Valid adjacency lines: file_name, line_no, id, rank, links."""
-    return parse_rank_lines(lines).filter("is_valid").select("file_name", "line_no", "id", "rank", "links")
+def graph_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Valid adjacency lines: file_name, line_no, id, rank, links.
+
+    Validity is one anchored match over the raw line, equivalent to the
+    field-by-field checks of :func:`parse_rank_lines`; fields are then
+    extracted once per kept line.
+    """
+    valid = lines.filter(F.col(value).rlike(VALID_RANK_LINE)).withColumn("_f", whitespace_fields(value))
+    return valid.select(
+        "file_name",
+        "line_no",
+        F.get(F.col("_f"), 0).alias("id"),
+        F.get(F.col("_f"), 1).cast("double").alias("rank"),
+        F.slice(F.col("_f"), 3, F.greatest(F.size("_f") - 2, F.lit(0))).alias("links"),
+    )
 
 
 def strict_graph_lines(lines: DataFrame) -> DataFrame:

@@ -139,3 +139,17 @@ def test_lexicon_cleanup(spark):
     )
     got = {(r.word, r.kind): (r.n_entries, r.len_chars) for r in dictionary_words(lex).collect()}
     assert got == {("我们", "word"): (2, 2), ("的", "stop"): (1, 1)}
+
+
+def test_join_segmentation_equals_regex_segmentation(spark, sf001, odd):
+    from lexigraph.operators.segment import segment_terms_by_join
+
+    for tables in (sf001, odd):
+        lexicon = spark.read.parquet(f"{tables}/lexicon.parquet")
+        lines = spark.read.parquet(f"{tables}/corpus_lines.parquet").dropDuplicates(["file_name", "line_no"])
+        docs = corpus_documents(lines)
+        keep = ("file_name", "line_no", "doc_id")
+        fast = segment_terms(docs, Lexicon.from_table(lexicon), keep=keep)
+        joined = segment_terms_by_join(docs, lexicon, keep=keep)
+        assert fast.exceptAll(joined).count() == 0
+        assert joined.exceptAll(fast).count() == 0

@@ -111,3 +111,51 @@ def test_history_contracts(spark):
     assert [r.step for r in rows] == list(range(1, 9))
     for prev, cur in zip(rows[1:], rows[2:]):
         assert cur.l1_change <= 0.8 * prev.l1_change + 1e-12
+
+
+def test_single_pattern_validity_matches_field_checks(spark, sf001, odd):
+    for tables in (sf001, odd):
+        raw = spark.read.parquet(f"{tables}/rank_lines.parquet")
+        by_fields = {(r.file_name, r.line_no) for r in validate_rank_lines(raw).filter("is_valid").collect()}
+        by_pattern = {(r.file_name, r.line_no) for r in graph_lines(raw).collect()}
+        assert by_fields == by_pattern
+    odd_lines = spark.createDataFrame(
+        [("g", 1, "A\t-.5e+3\n"), ("g", 2, "A 1. B"), ("g", 3, "A 1.5E"), ("g", 4, "A +1\fB"), ("g", 5, " A 2 ")], LINE_SCHEMA
+    )
+    assert {r.line_no for r in graph_lines(odd_lines).collect()} == {
+        r.line_no for r in validate_rank_lines(odd_lines).filter("is_valid").collect()
+    }
+
+
+def _numpy_fixed_point(lines_rows, uniform):
+    import numpy as np
+
+    ids = sorted({r.id for r in lines_rows} | {l for r in lines_rows for l in r.links})
+    index = {v: i for i, v in enumerate(ids)}
+    links = {}
+    for r in lines_rows:
+        links.setdefault(r.id, []).extend(r.links)
+    n = len(ids)
+    c = 0.2 / n if uniform else 0.05
+    rank = np.full(n, 1.0 / n)
+    for _ in range(400):
+        nxt = np.full(n, c)
+        for u, ls in links.items():
+            if ls:
+                share = 0.8 * rank[index[u]] / len(ls)
+                for v in ls:
+                    nxt[index[v]] += share
+        rank = nxt
+    return {v: rank[i] for v, i in index.items()}
+
+
+@pytest.mark.parametrize("uniform", [False, True])
+def test_fixed_point_against_power_iteration(spark, sf001, uniform):
+    lines = graph_lines(spark.read.parquet(f"{sf001}/rank_lines.parquet"))
+    expected = _numpy_fixed_point(lines.collect(), uniform)
+    it = RankIteration(lines, teleport=None if uniform else 0.25)
+    ranks, steps = it.converge()
+    got = as_map(ranks)
+    assert set(got) == set(expected)
+    worst = max(abs(got[k] - v) / v for k, v in expected.items())
+    assert worst <= 1e-6, (worst, steps)
