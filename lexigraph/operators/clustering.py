@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexigraph.session import scratch_path
+from lexigraph.session import scratch_path, stage_table
 
 
 def _assign(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def _centroids(vectors: DataFrame, assignment: DataFrame) -> DataFrame:
 def spherical_kmeans(vectors: DataFrame, k: int = 8, rounds: int = 10) -> DataFrame:
     """doc_id, cluster, similarity (cosine to its centroid) for unit vectors (doc_id, term, w)."""
     spark = vectors.sparkSession
+    vectors = stage_table(vectors, "kmeans-vectors")
     seeds = vectors.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(k)
     # The seeds are k rows, so one ordered window is cheap.
     seeds = seeds.withColumn("cluster", F.row_number().over(Window.orderBy("doc_id")) - 1)

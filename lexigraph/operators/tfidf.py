@@ -27,8 +27,13 @@ def document_count(docs: DataFrame) -> DataFrame:
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """term, df: tf rows are distinct per (doc_id, term), so a count suffices."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """term, df: tf rows are distinct per (doc_id, term), so a count suffices.
+
+    Counting the documents where tf > 0 (all of them) rather than rows keeps the tf
+    aggregation identical to the one the scores use, so Spark reuses its
+    shuffle and the corpus is segmented once.
+    """
+    return tf.groupBy("term").agg(F.count(F.when(F.col("tf") > 0, True)).alias("df"))
 
 
 def idf_expr(n_docs: Column, df: Column, idf: str = "floor") -> Column:

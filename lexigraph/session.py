@@ -43,6 +43,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    For inputs that several later jobs read, so their lineage runs once.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster."""
     return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))

@@ -18,12 +18,14 @@ LINE_KEY = ("file_name", "line_no")
 def distinct_lines(lines: DataFrame, columns: Sequence[str] = ("value",), key: Sequence[str] = LINE_KEY) -> DataFrame:
     """One row per line key, with the given payload columns.
 
-    Copies of a line are equal in their payload, so any copy will do.  The
-    aggregation dedups inside each map task first, then once per key after
-    the shuffle; keys hash evenly even when one file holds most rows.
+    Copies of a line are equal in their payload, so distinct rows over key
+    and payload are one row per key.  That is a hash aggregation without
+    aggregate buffers: it dedups inside each map task first, then once per
+    key after the shuffle, and keys hash evenly even when one file holds
+    most rows.
     """
     wanted = list(key) + [c for c in columns if c not in key]
-    return lines.select(*wanted).dropDuplicates(list(key))
+    return lines.select(*wanted).distinct()
 
 
 def distinct_lines_with_copies(lines: DataFrame) -> DataFrame:
