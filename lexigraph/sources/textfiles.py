@@ -142,3 +142,16 @@ def write_routed_kv_text(df: DataFrame, shard: str, key: str, value: str, path:
     ordered.select(
         F.col(shard), F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("value")
     ).write.mode("overwrite").partitionBy(shard).text(path)
+
+
+def list_data_files(spark: SparkSession, root: str) -> DataFrame:
+    """path, name, length of the data files under ``root``, recursively.
+
+    Lists the tree through the binary-file source without reading any file
+    contents.  Like every Spark file source it leaves out empty files and
+    names starting with '_' or '.'.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return listing.select(
+        "path", F.regexp_extract("path", r"[^/]*$", 0).alias("name"), F.col("length").cast("bigint").alias("length")
+    ).filter(F.col("length") > 0)

@@ -91,3 +91,28 @@ def test_pagerank_job_line_form(spark, tmp_path):
     assert got["B"].links == [] and got["C"].links == ["A", "B"]
     quarantined = spark.read.parquet(out + "_quarantine").collect()
     assert [(r.line_no, r.reason) for r in quarantined] == [(5, "bad rank")]
+
+
+def test_tree_inventory_leaves_out_markers_hidden_and_empty(spark, tmp_path):
+    from lexigraph.sources.textfiles import list_data_files
+
+    root = str(tmp_path / "tree")
+    write_files(root, {"wc.txt": b"a b a\nA  b, \n\n   \n c\td\n", "sub/x.txt": b"one\r\ntwo\rthree", "empty.txt": b"",
+                       "_SUCCESS": b"", ".h": b"hidden"})
+    got = sorted((r.name, r.length) for r in list_data_files(spark, root).collect())
+    assert got == [("wc.txt", 23), ("x.txt", 14)]
+    assert sorted(r.value for r in read_text_folder(spark, root + "/sub").collect()) == ["one", "three", "two"]
+
+
+def test_routed_shards_are_in_key_byte_order(spark, sf001, tmp_path):
+    rows = jobs.routed_sink(spark, sf001, str(tmp_path / "routed")).collect()
+    by_shard = {}
+    for r in rows:
+        by_shard.setdefault(r.shard, []).append((r.pos, r.line))
+    assert [line for _, line in by_shard[3]] and all(line.startswith("count\t") for _, line in by_shard[3])
+    assert set(by_shard) <= {0, 1, 2, 3}
+    for shard, entries in by_shard.items():
+        entries.sort()
+        assert [p for p, _ in entries] == list(range(1, len(entries) + 1))
+        keys = [line.rsplit("\t", 1)[0].encode("utf-8") for _, line in entries]
+        assert keys == sorted(keys)
