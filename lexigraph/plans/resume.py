@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexigraph.operators import tfidf
 from lexigraph.operators.segment import segment_with_lexicon
