@@ -122,3 +122,25 @@ def repeated_ids(docs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_lines"), F.array_sort(F.collect_set("file_name")).alias("files"))
         .filter(F.col("n_lines") >= 2)
     )
+
+
+# Sub-groups a term's documents are split into before the final top-k, so a
+# term found in a large share of all documents is ranked by many tasks.
+TOP_K_SPLITS = 64
+
+
+def top_documents_per_term(scores: DataFrame, k: int = 10, splits: int = TOP_K_SPLITS) -> DataFrame:
+    """term, rank_pos, doc_id, score for each term's ``k`` best-scoring documents.
+
+    Two rounds: the top k within (term, hash of doc_id mod ``splits``), then
+    the top k of those at most ``splits * k`` rows per term.  Ties order by
+    doc_id; scores equal to ten significant digits tie.
+    """
+    order = [F.desc(tie_key(F.col("score"))), F.asc("doc_id")]
+    salted = scores.select("term", "doc_id", "score").withColumn(
+        "_split", F.pmod(F.xxhash64("doc_id"), F.lit(splits))
+    )
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("term", "_split").orderBy(*order)))
+    kept = first.filter(F.col("_r") <= k).drop("_r", "_split")
+    final = kept.withColumn("rank_pos", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
+    return final.filter(F.col("rank_pos") <= k).select("term", F.col("rank_pos").cast("int"), "doc_id", "score")

@@ -134,3 +134,8 @@ def tfidf_kmeans_clusters(spark: SparkSession, tables: str, k: int = 8, rounds:
     """doc_id, cluster, similarity: topics from spherical k-means on TF-IDF vectors."""
     vectors = similarity.unit_vectors(_scores(spark, tables))
     return clustering.spherical_kmeans(vectors, k, rounds)
+
+
+def top_documents_per_term(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten highest-scoring documents of each term: keyword search over TF-IDF."""
+    return tfidf.top_documents_per_term(_scores(spark, tables), 10)

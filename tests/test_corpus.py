@@ -153,3 +153,17 @@ def test_join_segmentation_equals_regex_segmentation(spark, sf001, odd):
         joined = segment_terms_by_join(docs, lexicon, keep=keep)
         assert fast.exceptAll(joined).count() == 0
         assert joined.exceptAll(fast).count() == 0
+
+
+def test_top_documents_split_rounds_equal_one_round(spark):
+    from pyspark.sql import Window
+
+    rows = [("hot", f"d{i:03d}", float(i % 17)) for i in range(300)] + [("rare", "d001", 1.0), ("rare", "d002", 1.0)]
+    scores = spark.createDataFrame(rows, "term string, doc_id string, score double")
+    got = {(r.term, r.rank_pos): (r.doc_id, r.score) for r in tfidf.top_documents_per_term(scores, 10, splits=8).collect()}
+    w = Window.partitionBy("term").orderBy(F.desc("score"), F.asc("doc_id"))
+    expected = {
+        (r.term, r.rank_pos): (r.doc_id, r.score)
+        for r in scores.withColumn("rank_pos", F.row_number().over(w)).filter("rank_pos <= 10").collect()
+    }
+    assert got == expected
