@@ -105,7 +105,7 @@ def test_hot_sources_are_split_into_buckets(spark, monkeypatch):
     assert as_map(split.run_steps(4)) == pytest.approx(as_map(plain.run_steps(4)))
 
 
-def test_history_contracts(spark):
+def test_history_changes_shrink(spark):
     it = RankIteration(graph_lines(rank_lines(spark, FOUR)))
     rows = sorted(it.history(8).collect(), key=lambda r: r.step)
     assert [r.step for r in rows] == list(range(1, 9))
