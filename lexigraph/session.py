@@ -36,11 +36,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 
-    The result keeps the partitioning of ``df``, so later joins on the same
-    keys need no new shuffle.
+    ``df`` is kept in memory (spilling to disk) while it is checkpointed:
+    writing checkpoint files would otherwise compute it a second time.
     """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def stage_table(df: DataFrame, label: str) -> DataFrame:
