@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL register count: 2^16 registers give a relative standard
-# error of about 0.4%; 2^14 give about 0.8%.
+# error of about 0.4%; sketches stay small while a key has few values.
 DISTINCT_LG_K = 16
-PER_KEY_LG_K = 14
+PER_KEY_LG_K = 16
 
 
 def approx_distinct(values: DataFrame, column: str, lg_k: int = DISTINCT_LG_K) -> DataFrame:

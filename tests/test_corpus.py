@@ -167,3 +167,12 @@ def test_top_documents_split_rounds_equal_one_round(spark):
         for r in scores.withColumn("rank_pos", F.row_number().over(w)).filter("rank_pos <= 10").collect()
     }
     assert got == expected
+
+
+def test_approx_document_frequency_within_bound(spark, sf001):
+    from lexigraph.plans import corpus as corpus_plan
+
+    exact = {r.term: r.df for r in corpus_plan.document_frequency(spark, sf001).collect()}
+    est = {r.term: r.df_est for r in corpus_plan.approx_document_frequency(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[t] - df) <= max(2, 0.03 * df) for t, df in exact.items())
