@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexigraph.session import materialize, shuffle_partitions
+from lexigraph.session import materialize
 
 
 def with_global_position(
@@ -27,9 +27,11 @@ def with_global_position(
     The order must be total (no ties) for positions to be unique.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    # Without a partition count, the adaptive planner may merge small ranges;
+    # positions follow whatever partitions the sort ends up with.
+    by_range = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
     ranged = (
-        df.repartitionByRange(n, *cols)
+        by_range
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())

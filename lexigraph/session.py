@@ -64,18 +64,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+# Compressed input bytes per task when a scan is spread out: small, because
+# the per-row work that follows (regexes, segmentation) is CPU-bound.
+SPREAD_BYTES_PER_TASK = 1 << 16
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Give a scan enough partitions for the cluster's cores.
 
     A Parquet row group is the smallest unit a scan can split, so a table
     stored as one large row group would be parsed by a single task.  Such a
-    scan is redistributed round-robin; a scan that already has enough
-    partitions, as large inputs do, is left as it is and costs no shuffle.
+    scan is redistributed round-robin over up to one task per core, sized by
+    the optimizer's estimate of the input bytes, so a tiny table stays in one
+    task.  A scan that already has enough partitions, as large inputs do, is
+    left as it is and costs no shuffle.  Both checks are planning-time only.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = df.rdd.getNumPartitions()
+    if parts >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(cores, max(1, -(-size // bytes_per_task)))
+    return df.repartition(target) if target > parts else df
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
