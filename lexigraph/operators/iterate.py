@@ -136,7 +136,9 @@ class RankIteration:
     def step(self, inflow: DataFrame) -> DataFrame:
         """The next inflow (lazy): one shuffle, of partial sums by target."""
         d = F.lit(self.damping)
-        cold = self.cold_edges.join(inflow.withColumnRenamed("id", "src"), "src").select(
+        # Hash the node-sized inflow and stream the edges past it: no sort of
+        # the edge table per update, and no shuffle of it either.
+        cold = self.cold_edges.join(inflow.withColumnRenamed("id", "src").hint("shuffle_hash"), "src").select(
             F.col("dst").alias("id"), (d * F.col("w") * F.col("inflow")).alias("inflow")
         )
         parts = self.base.unionByName(cold)
@@ -158,14 +160,18 @@ class RankIteration:
         """Each node's summed line ranks; 0 for nodes seen only as targets."""
         return self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank"))
 
-    def _save(self, inflow: DataFrame, prev: DataFrame | None):
+    def _save(self, inflow: DataFrame, prev: DataFrame | None, with_stats: bool = True):
         """Write inflow with its change since ``prev``; return it read back and stats.
 
         Stats are total_rank, l1_change and min_rank of the ranks it implies.
         Without ``prev`` the change is taken against the initial ranks.
+        Without ``with_stats`` only the inflow is written and stats are None.
         """
         path = scratch_path(self.spark, "inflow")
         d, c = self.damping, self.constant
+        if not with_stats:
+            inflow.write.parquet(path)
+            return self.spark.read.parquet(path), None
         if prev is None:
             changed = (
                 self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("r0"))
@@ -195,30 +201,36 @@ class RankIteration:
         stats = {"total_rank": total, "l1_change": row.l1, "min_rank": min_rank}
         return saved.filter(F.col("inflow").isNotNull()).select("id", "inflow"), stats
 
-    def _iterate(self, block: int = 1):
+    def _iterate(self, block: int = 1, with_stats: bool = True):
         """Yield (step, inflow, stats) after the first update and every ``block`` more.
 
         The updates of one block form a single plan and run as one job; only
         the block's last inflow is written.
         """
-        inflow, stats = self._save(self.first_inflow(), None)
+        inflow, stats = self._save(self.first_inflow(), None, with_stats)
         s = 1
         yield s, inflow, stats
         while True:
             prev = inflow
             for _ in range(block - 1):
                 prev = self.step(prev)
-            inflow, stats = self._save(self.step(prev), prev)
+            inflow, stats = self._save(self.step(prev), prev, with_stats)
             s += block
             yield s, inflow, stats
 
-    def run_steps(self, steps: int) -> DataFrame:
-        """id, rank after exactly ``steps`` updates, the first from the lines."""
-        it = self._iterate(block=max(steps - 1, 1))
-        s, inflow, _ = next(it)
-        if s < steps:
-            s, inflow, _ = next(it)
-        return self.ranks(inflow)
+    def run_steps(self, steps: int, block: int = 10) -> DataFrame:
+        """id, rank after exactly ``steps`` updates, the first from the lines.
+
+        Updates are chained lazily and written every ``block`` updates, which
+        bounds both the plan size and what a lost executor makes Spark redo.
+        """
+        inflow = self.first_inflow()
+        for s in range(2, steps + 1):
+            inflow = self.step(inflow)
+            if s % block == 0 and s < steps:
+                inflow, _ = self._save(inflow, None, with_stats=False)
+        saved, _ = self._save(inflow, None, with_stats=False)
+        return self.ranks(saved)
 
     def history(self, steps: int) -> DataFrame:
         """step, total_rank, l1_change for steps 1..``steps``."""
