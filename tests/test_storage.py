@@ -9,6 +9,7 @@ SCHEMA = (
 
 
 def status(spark):
+    """A storage listing made up for the test: paths, owners and hosts are invented."""
     from datetime import datetime
 
     t = datetime(2026, 1, 5)
