@@ -176,3 +176,18 @@ def test_approx_document_frequency_within_bound(spark, sf001):
     est = {r.term: r.df_est for r in corpus_plan.approx_document_frequency(spark, sf001).collect()}
     assert set(est) == set(exact)
     assert all(abs(est[t] - df) <= max(2, 0.03 * df) for t, df in exact.items())
+
+
+def test_lexicon_over_the_bound_switches_to_joins(spark):
+    from lexigraph.operators.segment import segment_with_lexicon
+
+    lexicon = spark.createDataFrame(
+        [(i, w, k) for i, (w, k) in enumerate([("我们", "word"), ("使用", "word"), ("数据", "word"), ("数据库", "word"), ("的", "stop")])],
+        "entry_id bigint, word string, kind string",
+    )
+    docs = spark.createDataFrame([("1", "我们使用的数据库Spark4"), ("2", "数据，数据库！ok")], "doc_id string, text string")
+    small = segment_with_lexicon(docs, lexicon, keep=("doc_id",), max_words=2)
+    regex = segment_with_lexicon(docs, lexicon, keep=("doc_id",))
+    got = sorted((r.doc_id, r.pos, r.term) for r in small.collect())
+    assert got == sorted((r.doc_id, r.pos, r.term) for r in regex.collect())
+    assert got[:4] == [("1", 0, "我们"), ("1", 1, "使用"), ("1", 3, "数据库"), ("1", 4, "spark4")]
