@@ -19,8 +19,8 @@ Layout for scale: edges of ordinary sources are written once as a table
 bucketed by source.  Inflow comes out of the aggregation hash-partitioned
 by node with the same partition count, so the join of inflow with those
 edges needs no shuffle, and each update shuffles once: the partially
-aggregated sums by target.  Sources with more distinct edges than one
-partition's share are hot: their edges are kept apart, spread evenly, and
+aggregated sums by target.  Sources with more links than one partition's
+share are hot: their edges are kept apart, spread evenly, and
 joined with a broadcast of the hot sources' inflow (at most one row per
 partition), so no task holds a hot node's whole edge list.  Blocks of
 updates run as one job; each block's result is written to the shared
@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from lexigraph.operators.graph import DAMPING, TELEPORT, line_inflow, link_targets, merged_links
 from lexigraph.session import scratch_path, shuffle_partitions
 
-# Smallest number of distinct edges that makes a source count as hot.
+# Smallest number of links that makes a source count as hot.
 MIN_HOT_EDGES = 10_000
 
 
@@ -81,12 +81,13 @@ class RankIteration:
         weighted = self._parquet(
             edges.join(out_k, "src").select("src", "dst", (F.col("mult") / F.col("k")).alias("w")), "edges"
         )
-        fan = weighted.groupBy("src").agg(F.count(F.lit(1)).alias("e"))
-        n_edges = fan.agg(F.sum("e")).first()[0] or 0
-        per_task = max(MIN_HOT_EDGES, math.ceil(n_edges / p))
-        # Hot sources number at most n_edges / per_task <= p: a proven bound,
-        # so they and their inflow rows may be broadcast.
-        self.hot = self._parquet(fan.filter(F.col("e") > per_task).select("src"), "hot")
+        # A source is hot when its links (occurrences, an upper bound on its
+        # distinct edges) exceed one partition's share of all links.  Hot
+        # sources number at most p: a proven bound, so they and their inflow
+        # rows may be broadcast.
+        n_links = self.nodes.agg(F.sum("k")).first()[0] or 0
+        per_task = max(MIN_HOT_EDGES, math.ceil(n_links / p))
+        self.hot = self._parquet(self.nodes.filter(F.col("k") > per_task).select(F.col("id").alias("src")), "hot")
         self.has_hot = not self.hot.isEmpty()
         if self.has_hot:
             cold = weighted.join(F.broadcast(self.hot), "src", "left_anti")
