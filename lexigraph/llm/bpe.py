@@ -59,7 +59,7 @@ NEW_NUMBERS = [
 # Characters scanned at a time, pieces remembered, and length from which
 # merging uses a heap.
 BLOCK = 1 << 20
-CACHED = 400_000
+CACHED = 250_000
 LONG_PIECE = 64
 
 
@@ -306,19 +306,15 @@ def encoder(path: str) -> Callable[[Column], Column]:
     def encode(column: pa.Array) -> pa.Array:
         words = vocabulary(path)
         texts = ["" if t is None else t for t in column.to_pylist()]
-        ids, bounds = [], [0]
+        ids, offsets, bounds = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [0]
         for group in _groups(texts):
             some, ends = words.encode(group)
+            begins = np.concatenate(([0], np.cumsum(words.lengths[some])))
             ids.append(some)
+            offsets.append((begins[:-1] - np.repeat(begins[ends[:-1]], np.diff(ends))).astype(np.int32))
             bounds += (ends[1:] + bounds[-1]).tolist()
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        lengths = words.lengths[flat]
-        begins = np.cumsum(lengths) - lengths
-        bounds = np.array(bounds, np.int32)
-        first = np.append(begins, begins[-1] + lengths[-1] if len(begins) else 0)[bounds[:-1]]
-        offsets = (begins - np.repeat(first, np.diff(bounds))).astype(np.int32)
-        arrays = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x)) for x in (flat, offsets)]
-        return pa.StructArray.from_arrays(arrays, ["ids", "offsets"])
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(x))) for x in (ids, offsets)]
+        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
 
     return encode
 

@@ -40,7 +40,7 @@ ROUNDS = 1
 BASE = 0x9E3779B97F4A7C15
 # Words scored at a time, and words remembered by a Python process.
 BATCH = 1 << 13
-CACHED = 400_000
+CACHED = 250_000
 # Added to every piece's expected count.
 SMOOTHING = 0.1
 

@@ -18,7 +18,6 @@ from, every text scores 0.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -30,15 +29,15 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.words import words_of
 
-PER_LABEL = 2000
-LONGEST_TEXT = 60_000
+PER_LABEL = 1500
+LONGEST_TEXT = 30_000
 # Words in a window, and words from one window's start to the next.
 WINDOW, STEP = 32, 24
 STATES, DIMENSIONS = 8, 12
 KNOWN_WORDS, TRIGRAMS = 20_000, 1 << 12
 WINDOWS_PER_TEXT, BATCH, EPOCHS, RATE = 12, 256, 4, 0.01
 # Words remembered by a Python process, and windows scored at a time.
-CACHED, SCORED = 400_000, 4096
+CACHED, SCORED = 250_000, 2048
 
 
 @dataclass
@@ -135,6 +134,15 @@ def _laid_out(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(filled, places, 0), filled[:, :, None].astype(np.float32)
 
 
+def score_windows(gates: np.ndarray, words: np.ndarray, spans: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
+    """The score of every window, given by begin and end among word numbers that are rows of ``gates``."""
+    scores = []
+    for i in range(0, len(spans), SCORED):
+        places, mask = _laid_out(spans[i : i + SCORED])
+        scores.append(read(gates[words[places]], mask, w))
+    return np.concatenate(scores)
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", seed: int = 0) -> Network | None:
     """Learn from rows of (text, label); None if only one label occurs."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label in (0, 1)")
@@ -146,22 +154,42 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     rate = F.when(F.col("label") == 1, min(1.0, 2 * PER_LABEL / totals[1])).otherwise(min(1.0, 2 * PER_LABEL / totals[0]))
     drawn = short.withColumn("h", F.xxhash64("text")).where(F.pmod("h", F.lit(1 << 20)) < rate * (1 << 20))
     cut = drawn.withColumn("k", F.row_number().over(Window.partitionBy("label").orderBy("h", "text"))).where(F.col("k") <= PER_LABEL)
-    sample = cut.orderBy("label", "k").select("text", "label").toPandas()
-    texts, labels = [words_of(t) for t in sample["text"]], sample["label"].to_numpy()
-    some = [bool(t) for t in texts]
-    texts, labels = [t for t in texts if t], labels[some]
+    sample = cut.orderBy("label", "k").select("text", "label").toArrow()
+    # Words become numbers, so that a text takes little room while the network learns.
+    numbers: dict[str, int] = {}
+    texts = [
+        np.array([numbers.setdefault(w, len(numbers)) for w in words_of(text.as_py())], np.int32) for text in sample.column("text")
+    ]
+    labels = sample.column("label").to_numpy()[[len(t) > 0 for t in texts]]
+    texts = [t for t in texts if len(t)]
     if len(set(labels.tolist())) < 2:
         return None
     rng = np.random.default_rng(seed)
-    common = [w for w, n in Counter(w for t in texts for w in set(t)).most_common(KNOWN_WORDS) if n > 4]
-    network = Network({w: i + 1 for i, w in enumerate(common)}, _start(len(common) + 1, rng))
-    _fit(network, texts, labels, rng)
-    tops = Scorer(network).highest(texts)
+    words = np.array(list(numbers), object)
+    in_texts = np.bincount(np.concatenate([np.unique(t) for t in texts]), minlength=len(words))
+    common = [i for i in np.argsort(-in_texts, kind="stable")[:KNOWN_WORDS].tolist() if in_texts[i] > 4]
+    network = Network({words[i]: n + 1 for n, i in enumerate(common)}, _start(len(common) + 1, rng))
+    flat, spans = np.concatenate(texts), _spans([len(t) for t in texts])
+    _fit(network, words, flat, spans, labels, rng)
+    tops = np.array([x.max() for x in _scores(network, words, flat, spans)])
     shares = np.array([totals[label] / (labels == label).sum() for label in (0, 1)])
     network.slope, network.offset = _calibrate(tops, labels, shares[labels])
     return network
 
 
+def _spans(lengths: list[int]) -> list[np.ndarray]:
+    """The windows of texts that follow one another, by begin and end among all their words."""
+    begins = np.cumsum([0, *lengths[:-1]])
+    return [np.array(windows(n)) + b for n, b in zip(lengths, begins)]
+
+
+def _scores(network: Network, words: np.ndarray, flat: np.ndarray, spans: list[np.ndarray]) -> list[np.ndarray]:
+    """The window scores of each text."""
+    gates = np.concatenate([inputs(words[i : i + 8192].tolist(), network)[0] for i in range(0, len(words), 8192)])
+    scores = score_windows(gates, flat, np.concatenate(spans), network.weights)
+    return np.split(scores, np.cumsum([len(s) for s in spans])[:-1])
+
+
 def _start(words: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
     shapes = {
         "word": (words, DIMENSIONS), "gram": (TRIGRAMS, DIMENSIONS), "enter": (DIMENSIONS, 6 * STATES), "bias": (6 * STATES,),
@@ -171,32 +199,29 @@ def _start(words: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
     return {k: (rng.standard_normal(s) * scale.get(k, 0.3)).astype(np.float32) for k, s in shapes.items()}
 
 
-def _fit(network: Network, texts: list[list[str]], labels: np.ndarray, rng: np.random.Generator) -> None:
+def _fit(network: Network, words: np.ndarray, flat: np.ndarray, spans: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator) -> None:
     """Every window first learns its text's label; later only the windows that score highest in their text do."""
     w = network.weights
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-    begins = np.cumsum([0] + [len(t) for t in texts[:-1]])
-    flat = np.array([word for t in texts for word in t], object)
-    spans = [np.array(windows(len(t))) + b for t, b in zip(texts, begins)]
     step = 0
     for epoch in range(EPOCHS):
         if epoch < EPOCHS // 2:
             drawn = [s[rng.permutation(len(s))[:WINDOWS_PER_TEXT]] for s in spans]
         else:
-            drawn = Scorer(network).leading(texts, spans, 2)
-        chosen, owner = np.concatenate(drawn), np.repeat(np.arange(len(texts)), [len(s) for s in drawn])
+            drawn = [s[np.argsort(-x)[:2]] for s, x in zip(spans, _scores(network, words, flat, spans))]
+        chosen, owner = np.concatenate(drawn), np.repeat(np.arange(len(drawn)), [len(s) for s in drawn])
         order = rng.permutation(len(chosen))
         for i in range(0, len(order), BATCH):
             step += 1
             places, mask = _laid_out(chosen[order[i : i + BATCH]])
-            words, at = np.unique(flat[places.ravel()].astype(str), return_inverse=True)
-            gates, (own, grams, counts, vectors) = inputs(words.tolist(), network)
+            used, at = np.unique(flat[places.ravel()], return_inverse=True)
+            gates, (own, grams, counts, vectors) = inputs(words[used].tolist(), network)
             trace: list = []
             scores = read(gates[at].reshape(*places.shape, -1), mask, w, trace)
             errors = (1 / (1 + np.exp(-scores)) - labels[owner[order[i : i + BATCH]]]).astype(np.float32) / len(scores)
             to_gates, grads = gradients(errors, mask, w, trace)
             by_word = np.argsort(at, kind="stable")
-            firsts = np.searchsorted(at[by_word], np.arange(len(words)))
+            firsts = np.searchsorted(at[by_word], np.arange(len(used)))
             to_words = np.add.reduceat(to_gates.reshape(len(at), -1)[by_word], firsts, 0)
             to_vectors = to_words @ w["enter"].T
             grads |= {"enter": vectors.T @ to_words, "bias": to_words.sum(0), "word": np.zeros_like(w["word"]), "gram": np.zeros_like(w["gram"])}
@@ -246,14 +271,6 @@ class Scorer:
             at[missing] = [self.places[words[i]] for i in missing]
         return at
 
-    def score(self, words: list[str], spans: np.ndarray) -> np.ndarray:
-        """The score of every window, given by begin and end among ``words``."""
-        at, scores = self._numbers(words), []
-        for i in range(0, len(spans), SCORED):
-            places, mask = _laid_out(spans[i : i + SCORED])
-            scores.append(read(self.gates[at[places]], mask, self.network.weights))
-        return np.concatenate(scores)
-
     def highest(self, texts: list[list[str]]) -> np.ndarray:
         """The highest window score of each text; every text has words."""
         tops = []
@@ -264,16 +281,11 @@ class Scorer:
                 counts.append(len(own))
                 spans += [(a + begin, b + begin) for a, b in own]
                 begin += len(text)
-            scores = self.score([w for t in group for w in t], np.array(spans))
+            numbers = self._numbers([w for t in group for w in t])
+            scores = score_windows(self.gates, numbers, np.array(spans), self.network.weights)
             tops.append(np.maximum.reduceat(scores, np.cumsum(counts) - counts))
         return np.concatenate(tops) if tops else np.zeros(0)
 
-    def leading(self, texts: list[list[str]], spans: list[np.ndarray], most: int) -> list[np.ndarray]:
-        """The ``most`` highest windows of each text, given by begin and end among all words."""
-        scores = self.score([w for t in texts for w in t], np.concatenate(spans))
-        cuts = np.cumsum([len(s) for s in spans])[:-1]
-        return [s[np.argsort(-x)[:most]] for s, x in zip(spans, np.split(scores, cuts))]
-
 
 def _groups(texts: list[list[str]]) -> Iterator[list[list[str]]]:
     """Consecutive texts of about 100,000 words together."""
