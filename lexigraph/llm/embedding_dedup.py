@@ -141,8 +141,9 @@ def _cells(distinct: DataFrame, cosine: float, shard: int) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def cells_of(vectors: pa.Array, lengths: pa.Array) -> pa.Array:
-        kinds, out = lengths.to_numpy(zero_copy_only=False), [None] * len(vectors)
-        for length in set(kinds.tolist()):
+        kinds, out = lengths.to_numpy(zero_copy_only=False), [[0]] * len(vectors)
+        # Spark may ask for vectors that the join then leaves out.
+        for length in set(kinds.tolist()) & books.keys():
             at = np.flatnonzero(kinds == length)
             for i in range(0, len(at), 1024):
                 part = at[i : i + 1024]

@@ -36,6 +36,8 @@ WINDOW, STEP = 32, 24
 STATES, DIMENSIONS = 8, 12
 KNOWN_WORDS, TRIGRAMS = 20_000, 1 << 12
 WINDOWS_PER_TEXT, BATCH, EPOCHS, RATE = 12, 256, 4, 0.01
+# Small samples are read more often, until the network has taken so many steps.
+STEPS = 200
 # Words remembered by a Python process, and windows scored at a time.
 CACHED, SCORED = 250_000, 2048
 
@@ -204,13 +206,14 @@ def _fit(network: Network, words: np.ndarray, flat: np.ndarray, spans: list[np.n
     w = network.weights
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
     step = 0
-    for epoch in range(EPOCHS):
-        if epoch < EPOCHS // 2:
+    epoch = 0
+    while epoch < EPOCHS or step < STEPS:
+        if epoch < EPOCHS // 2 or step < STEPS // 2:
             drawn = [s[rng.permutation(len(s))[:WINDOWS_PER_TEXT]] for s in spans]
         else:
             drawn = [s[np.argsort(-x)[:2]] for s, x in zip(spans, _scores(network, words, flat, spans))]
         chosen, owner = np.concatenate(drawn), np.repeat(np.arange(len(drawn)), [len(s) for s in drawn])
-        order = rng.permutation(len(chosen))
+        order, epoch = rng.permutation(len(chosen)), epoch + 1
         for i in range(0, len(order), BATCH):
             step += 1
             places, mask = _laid_out(chosen[order[i : i + BATCH]])

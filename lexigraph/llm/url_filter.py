@@ -75,7 +75,7 @@ class RuleIndex:
         """The longest fitting rule of each URL, and its verdict."""
         keys, owners, host_lengths = [], [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            host, path = host.encode("utf-8"), path.encode("utf-8")
+            host, path = (host or "").encode("utf-8"), (path or "").encode("utf-8")
             starts = [0] + [at + 1 for at, c in enumerate(host) if c == 0x2E]
             lengths = [n for n in self.path_lengths if n <= len(path)]
             for start in starts:
