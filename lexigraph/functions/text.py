@@ -18,7 +18,7 @@ FIELD_PATTERN = r"[^ \t\n\r\f]+"
 
 # A decimal number as the rank field must spell it: optional sign, digits
 # with an optional point (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # White space removed around lexicon entries: ASCII white space and the
 # ideographic space U+3000.

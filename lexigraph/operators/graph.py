@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.operators.components import connected_components
+
 DAMPING = 0.8
 TELEPORT = 0.25
 
@@ -121,6 +123,15 @@ def graph_nodes(lines: DataFrame) -> DataFrame:
     return nodes.withColumn("dead_end", F.col("out_degree") == 0)
 
 
+def graph_components(lines: DataFrame) -> DataFrame:
+    """id, component (its smallest id) and size for every node, links followed both ways."""
+    links = link_targets(lines, F.col("id").alias("a")).select("a", F.col("dst").alias("b"))
+    alone = lines.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    rooted = connected_components(links.unionByName(alone))
+    sizes = rooted.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return rooted.join(sizes, "root").select(F.col("node").alias("id"), F.col("root").alias("component"), "size")
+
+
 def out_degree(lines: DataFrame) -> DataFrame:
     return graph_nodes(lines).select("id", "out_degree")
 

@@ -15,31 +15,28 @@ sparse inflow table (nodes that receive links):
 where w(u, v) is the share of u's links that point at v and W(v) the sum of
 w over all u; the first term is computed once.
 
-Layout for scale: edges of ordinary sources are written once as a table
-bucketed by source.  Inflow comes out of the aggregation hash-partitioned
-by node with the same partition count, so the join of inflow with those
-edges needs no shuffle, and each update shuffles once: the partially
-aggregated sums by target.  Sources with more links than one partition's
-share are hot: their edges are kept apart, spread evenly, and
-joined with a broadcast of the hot sources' inflow (at most one row per
-partition), so no task holds a hot node's whole edge list.  Blocks of
-updates run as one job; each block's result is written to the shared
+Layout for scale: edges are written once, bucketed by source and salt.  A
+source has one salt for every ``LINKS_PER_SALT`` links, so the edges of a hub
+lie in many buckets and its inflow row is repeated once per salt.  The number
+of salts travels with the edges' targets, so an update reads the inflow once:
+the plan of a chain of updates grows by the same few steps with each.  Blocks
+of updates run as one job; each block's result is written to the shared
 checkpoint folder, which cuts lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.operators.graph import DAMPING, TELEPORT, line_inflow, link_targets, merged_links
-from lexigraph.session import scratch_path, shuffle_partitions
+from lexigraph.session import scratch_path, shuffle_partitions, stage_table
 
-# Smallest number of links that makes a source count as hot.
-MIN_HOT_EDGES = 10_000
+LINKS_PER_SALT = 10_000
+# Updates that run as one job.
+BLOCK = 8
 
 
 class RankIteration:
@@ -51,215 +48,141 @@ class RankIteration:
         damping: float = DAMPING,
         teleport: float | None = TELEPORT,
         partitions: int | None = None,
+        links_per_salt: int = LINKS_PER_SALT,
     ):
-        self.lines = lines
         self.damping = damping
         self.spark = lines.sparkSession
         self.partitions = partitions or shuffle_partitions(self.spark)
-        self._tables: list[str] = []
-        p = self.partitions
-
-        nodes = (
-            lines.select("id", F.size("links").alias("k"), F.col("rank"))
-            .unionByName(
-                link_targets(lines).select(
-                    F.col("dst").alias("id"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("rank")
-                )
-            )
-            .groupBy("id")
-            .agg(F.sum("k").alias("k"), F.sum("rank").alias("rank0"))
+        self.lines = stage_table(lines.select("id", "rank", "links"), "graph-lines")
+        own = self.lines.select("id", F.size("links").alias("k"), "rank")
+        seen = link_targets(self.lines).select(
+            F.col("dst").alias("id"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("rank")
         )
-        self.nodes = self._bucketed(nodes, "nodes", "id")
+        nodes = own.unionByName(seen).groupBy("id").agg(F.sum("k").alias("k"), F.sum("rank").alias("rank0"))
+        salts = F.greatest(F.lit(1), F.ceil(F.col("k") / links_per_salt)).cast("int")
+        self.nodes = stage_table(nodes.withColumn("salts", salts), "graph-nodes")
         self.node_count = self.nodes.count()
         if teleport is None:
             self.constant = (1.0 - damping) / self.node_count if self.node_count else 0.0
         else:
             self.constant = (1.0 - damping) * teleport
-
-        edges = link_targets(lines, F.col("id").alias("src")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-        out_k = self.nodes.filter(F.col("k") > 0).select(F.col("id").alias("src"), "k")
-        weighted = self._parquet(
-            edges.join(out_k, "src").select("src", "dst", (F.col("mult") / F.col("k")).alias("w")), "edges"
-        )
-        # A source is hot when its links (occurrences, an upper bound on its
-        # distinct edges) exceed one partition's share of all links.  Hot
-        # sources number at most p: a proven bound, so they and their inflow
-        # rows may be broadcast.
-        n_links = self.nodes.agg(F.sum("k")).first()[0] or 0
-        per_task = max(MIN_HOT_EDGES, math.ceil(n_links / p))
-        self.hot = self._parquet(self.nodes.filter(F.col("k") > per_task).select(F.col("id").alias("src")), "hot")
-        self.has_hot = not self.hot.isEmpty()
-        if self.has_hot:
-            cold = weighted.join(F.broadcast(self.hot), "src", "left_anti")
-            self.hot_edges = self._parquet(
-                weighted.join(F.broadcast(self.hot), "src").repartition(p, "src", "dst"), "hot-edges"
-            )
-        else:
-            cold = weighted
-            self.hot_edges = None
-        self.cold_edges = self._bucketed(cold, "cold-edges", "src")
-        self.base = self._parquet(
-            weighted.groupBy(F.col("dst").alias("id")).agg((F.lit(self.constant) * F.sum("w")).alias("inflow")),
-            "base",
+        self._table = f"lexigraph_edges_{uuid.uuid4().hex}"
+        self.edges = self._write_edges()
+        self.base = stage_table(
+            self.edges.groupBy(F.col("dst").alias("id")).agg(
+                (F.lit(self.constant) * F.sum("w")).alias("inflow"), F.max("dst_salts").alias("salts")
+            ),
+            "teleport-inflow",
         )
 
-    # -- storage ---------------------------------------------------------------
-
-    def _bucketed(self, df: DataFrame, label: str, key: str) -> DataFrame:
-        """Write ``df`` once as a table bucketed by ``key`` and read it back."""
-        name = f"lexigraph_{label.replace('-', '_')}_{uuid.uuid4().hex}"
+    def _write_edges(self) -> DataFrame:
+        """src, salt, dst, w, dst_salts: distinct edges with their share of the source's links."""
+        links = link_targets(self.lines, F.col("id").alias("src"))
+        edges = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
+        sources = self.nodes.where("k > 0").select(F.col("id").alias("src"), "k", "salts")
+        targets = self.nodes.select(F.col("id").alias("dst"), F.col("salts").alias("dst_salts"))
+        weighted = edges.join(sources, "src").join(targets, "dst").select(
+            "src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"), "dst", (F.col("links") / F.col("k")).alias("w"), "dst_salts"
+        )
         (
-            df.repartition(self.partitions, key)
-            .write.bucketBy(self.partitions, key)
-            .option("path", scratch_path(self.spark, label))
-            .saveAsTable(name)
+            weighted.repartition(self.partitions, "src", "salt")
+            .write.bucketBy(self.partitions, "src", "salt")
+            .option("path", scratch_path(self.spark, "edges"))
+            .saveAsTable(self._table)
         )
-        self._tables.append(name)
-        return self.spark.table(name)
-
-    def _parquet(self, df: DataFrame, label: str) -> DataFrame:
-        path = scratch_path(self.spark, label)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.table(self._table)
 
     def close(self) -> None:
-        """Forget the staging tables; their files stay with the checkpoints."""
-        for name in self._tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._tables = []
+        """Drop the catalog entry of the edges; nothing that was returned reads them."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
 
-    # -- inflow is (id, inflow) over nodes that receive links ------------------
+    # -- inflow is (id, inflow, salts) over nodes that receive links -----------
 
     def first_inflow(self) -> DataFrame:
         """Inflow of the first update, one share per line."""
-        return line_inflow(self.lines)
+        return line_inflow(self.lines).join(self.nodes.select("id", "salts"), "id")
 
     def step(self, inflow: DataFrame) -> DataFrame:
-        """The next inflow (lazy): one shuffle, of partial sums by target."""
-        d = F.lit(self.damping)
-        # Hash the node-sized inflow and stream the edges past it: no sort of
-        # the edge table per update, and no shuffle of it either.
-        cold = self.cold_edges.join(inflow.withColumnRenamed("id", "src").hint("shuffle_hash"), "src").select(
-            F.col("dst").alias("id"), (d * F.col("w") * F.col("inflow")).alias("inflow")
+        """The next inflow (lazy)."""
+        salted = inflow.select(
+            F.col("id").alias("src"), "inflow", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        )
+        # Hash the node-sized inflow and stream the edges past it: the edge
+        # table is neither sorted nor shuffled.
+        moved = self.edges.join(salted.hint("shuffle_hash"), ["src", "salt"]).select(
+            F.col("dst").alias("id"),
+            (F.lit(self.damping) * F.col("w") * F.col("inflow")).alias("inflow"),
+            F.col("dst_salts").alias("salts"),
         )
-        parts = self.base.unionByName(cold)
-        if self.has_hot:
-            hot_in = inflow.withColumnRenamed("id", "src").join(F.broadcast(self.hot), "src", "left_semi")
-            hot = self.hot_edges.join(F.broadcast(hot_in), "src").select(
-                F.col("dst").alias("id"), (d * F.col("w") * F.col("inflow")).alias("inflow")
-            )
-            parts = parts.unionByName(hot)
-        return parts.groupBy("id").agg(F.sum("inflow").alias("inflow"))
+        return self.base.unionByName(moved).groupBy("id").agg(F.sum("inflow").alias("inflow"), F.max("salts").alias("salts"))
 
     def ranks(self, inflow: DataFrame) -> DataFrame:
         """id, rank for every node from an inflow table."""
-        return self.nodes.select("id").join(inflow, "id", "left").select(
-            "id", (F.lit(self.constant) + F.lit(self.damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
-        )
+        return self.nodes.select("id").join(inflow, "id", "left").select("id", self._rank(F.col("inflow")).alias("rank"))
 
-    def initial_ranks(self) -> DataFrame:
-        """Each node's summed line ranks; 0 for nodes seen only as targets."""
-        return self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank"))
+    def _rank(self, inflow):
+        return F.lit(self.constant) + F.lit(self.damping) * F.coalesce(inflow, F.lit(0.0))
 
-    def _save(self, inflow: DataFrame, prev: DataFrame | None, with_stats: bool = True):
-        """Write inflow with its change since ``prev``; return it read back and stats.
+    def _saved(self, inflow: DataFrame) -> DataFrame:
+        return stage_table(inflow, "inflow")
 
-        Stats are total_rank, l1_change and min_rank of the ranks it implies.
-        Without ``prev`` the change is taken against the initial ranks.
-        Without ``with_stats`` only the inflow is written and stats are None.
-        """
-        path = scratch_path(self.spark, "inflow")
-        d, c = self.damping, self.constant
-        if not with_stats:
-            inflow.write.parquet(path)
-            return self.spark.read.parquet(path), None
-        if prev is None:
-            changed = (
-                self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("r0"))
-                .join(inflow, "id", "left")
-                .select(
-                    "id",
-                    "inflow",
-                    F.abs(F.lit(c) + F.lit(d) * F.coalesce("inflow", F.lit(0.0)) - F.col("r0")).alias("change"),
-                )
-            )
-        else:
-            changed = inflow.join(prev.withColumnRenamed("inflow", "_old"), "id", "full").select(
-                "id",
-                "inflow",
-                (F.lit(d) * F.abs(F.coalesce("inflow", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))).alias("change"),
-            )
-        changed.write.parquet(path)
-        saved = self.spark.read.parquet(path)
-        row = saved.agg(
-            F.coalesce(F.sum("inflow"), F.lit(0.0)).alias("s"),
-            F.count("inflow").alias("n"),
-            F.min("inflow").alias("m"),
-            F.coalesce(F.sum("change"), F.lit(0.0)).alias("l1"),
-        ).first()
-        total = self.node_count * c + d * row.s
-        min_rank = c + d * (row.m if row.n == self.node_count and row.m is not None else 0.0)
-        stats = {"total_rank": total, "l1_change": row.l1, "min_rank": min_rank}
-        return saved.filter(F.col("inflow").isNotNull()).select("id", "inflow"), stats
-
-    def _iterate(self, block: int = 1, with_stats: bool = True):
-        """Yield (step, inflow, stats) after the first update and every ``block`` more.
-
-        The updates of one block form a single plan and run as one job; only
-        the block's last inflow is written.
-        """
-        inflow, stats = self._save(self.first_inflow(), None, with_stats)
-        s = 1
-        yield s, inflow, stats
-        while True:
-            prev = inflow
-            for _ in range(block - 1):
-                prev = self.step(prev)
-            inflow, stats = self._save(self.step(prev), prev, with_stats)
-            s += block
-            yield s, inflow, stats
-
-    def run_steps(self, steps: int, block: int = 10) -> DataFrame:
-        """id, rank after exactly ``steps`` updates, the first from the lines.
+    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """change: how far one update moved each node that receives links."""
+        old = before.select("id", F.col("inflow").alias("old"))
+        return after.join(old, "id", "full").select(
+            (F.lit(self.damping) * F.abs(F.coalesce("inflow", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))).alias("change")
+        )
 
-        Updates are chained lazily and written every ``block`` updates, which
-        bounds both the plan size and what a lost executor makes Spark redo.
-        """
+    def run_steps(self, steps: int) -> DataFrame:
+        """id, rank after exactly ``steps`` updates, the first from the lines."""
         inflow = self.first_inflow()
-        for s in range(2, steps + 1):
+        for number in range(2, steps + 1):
             inflow = self.step(inflow)
-            if s % block == 0 and s < steps:
-                inflow, _ = self._save(inflow, None, with_stats=False)
-        saved, _ = self._save(inflow, None, with_stats=False)
-        return self.ranks(saved)
+            if number % BLOCK == 0:
+                inflow = self._saved(inflow)
+        return self._finish(inflow)
+
+    def _finish(self, inflow: DataFrame) -> DataFrame:
+        ranks = self.ranks(self._saved(inflow))
+        self.close()
+        return ranks
 
     def history(self, steps: int) -> DataFrame:
         """step, total_rank, l1_change for steps 1..``steps``."""
-        rows = []
-        for s, _, stats in self._iterate():
-            rows.append((s, stats["total_rank"], stats["l1_change"]))
-            if s >= steps:
-                break
+        inflow = self._saved(self.first_inflow())
+        start = self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank0")).join(inflow, "id", "left")
+        moved = start.agg(F.sum(F.abs(self._rank(F.col("inflow")) - F.col("rank0")))).first()[0]
+        rows = [(1, self._total(inflow), moved or 0.0)]
+        for number in range(2, steps + 1):
+            after = self._saved(self.step(inflow))
+            rows.append((number, self._total(after), self._changes(inflow, after).agg(F.sum("change")).first()[0] or 0.0))
+            inflow = after
+        self.close()
         # One row per step: a handful of numbers computed by the cluster.
         return self.spark.createDataFrame(rows, "step int, total_rank double, l1_change double")
 
-    def converge(self, rel_tol: float = 5e-7, max_steps: int = 1000, block: int = 8) -> tuple[DataFrame, int]:
+    def _total(self, inflow: DataFrame) -> float:
+        return self.node_count * self.constant + self.damping * (inflow.agg(F.sum("inflow")).first()[0] or 0.0)
+
+    def converge(self, rel_tol: float = 5e-7) -> tuple[DataFrame, int]:
         """id, rank at the fixed point, and the number of updates taken.
 
-        The update shrinks L1 distances by ``damping``, so after a step that
-        moved ranks by d in L1 no node is further than
-        d * damping / (1 - damping) from the fixed point.  Iteration stops
-        once that bound is below ``rel_tol`` times the smallest rank.
+        No rank is below the teleport term c, and the update is linear with
+        non-negative weights.  If one update moves no node by more than
+        e * c, all later ones together move no node by more than e times its
+        rank, so the largest change of a single node tells when to stop,
+        whatever the size of the graph.
         """
-        factor = self.damping / (1.0 - self.damping)
-        for s, inflow, stats in self._iterate(block):
-            # The first update works per line, not per node, so the bound
-            # holds from the second update on.
-            if s >= 2 and stats["l1_change"] * factor <= rel_tol * stats["min_rank"]:
-                return self.ranks(inflow), s
-            if s >= max_steps:
-                raise RuntimeError(f"ranks did not settle within {max_steps} updates")
-        raise AssertionError("unreachable")
+        limit = rel_tol * self.constant / (1.0 + rel_tol)
+        inflow, number = self._saved(self.first_inflow()), 1
+        while True:
+            for _ in range(BLOCK - 1):
+                inflow = self.step(inflow)
+            before = self._saved(inflow)
+            inflow = self._saved(self.step(before))
+            number += BLOCK
+            if (self._changes(before, inflow).agg(F.max("change")).first()[0] or 0.0) <= limit:
+                return self._finish(inflow), number
 
     def with_links(self, ranks: DataFrame) -> DataFrame:
         """id, rank, links for every node."""

@@ -27,10 +27,6 @@ from lexigraph.sources.lexicon import clean_lexicon
 HAN_CHAR = r"\p{IsHan}"
 NON_HAN_RUN = r"[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
-# Largest lexicon turned into one expression.  The expression is compiled
-# once per task and shipped with the plan, so its size must stay bounded.
-MAX_DICTIONARY_WORDS = 200_000
-
 # Branches tried one after another before splitting by character range.
 _LINEAR_BRANCHES = 6
 
@@ -84,8 +80,8 @@ def term_pattern(words: Iterable[str]) -> str:
 class Lexicon:
     """Dictionary and stop words loaded from a lexicon table.
 
-    The lexicon is a fixed-size table; its distinct words are checked against
-    ``MAX_DICTIONARY_WORDS`` before they are brought to the driver.
+    A lexicon holds the words of a language and does not grow with the texts,
+    so its distinct words are brought to the driver and shipped with the plan.
     """
 
     def __init__(self, words: list[str], stop_words: list[str]):
@@ -94,16 +90,10 @@ class Lexicon:
         self.pattern = term_pattern(words)
 
     @classmethod
-    def from_table(cls, lexicon: DataFrame, max_words: int = MAX_DICTIONARY_WORDS) -> "Lexicon":
-        entries = clean_lexicon(lexicon).distinct()
-        bounded = entries.limit(max_words + 1).collect()
-        if len(bounded) > max_words:
-            raise ValueError(
-                f"lexicon holds more than {max_words} distinct entries; "
-                "raise max_words only if the regex fits the plan"
-            )
-        words = sorted({r.word for r in bounded})
-        stops = sorted({r.word for r in bounded if r.kind == "stop"})
+    def from_table(cls, lexicon: DataFrame) -> "Lexicon":
+        entries = clean_lexicon(lexicon).distinct().collect()
+        words = sorted({r.word for r in entries})
+        stops = sorted({r.word for r in entries if r.kind == "stop"})
         return cls(words, stops)
 
 
@@ -122,91 +112,6 @@ def segment_terms(docs: DataFrame, lexicon: Lexicon, text: str = "text", keep: t
     return out
 
 
-def segment_terms_by_join(
-    docs: DataFrame, lexicon: DataFrame, text: str = "text", keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """The same terms as :func:`segment_terms`, for a lexicon of any size.
-
-    Nothing of the lexicon passes through the driver.  Every position of a
-    line is paired with the substrings starting there, up to the longest
-    dictionary word; a join with the dictionary gives the longest match at
-    each position.  A walk over each line (Arrow batches, one line at a
-    time) then applies the left-to-right rule, and stop words are removed by
-    an anti-join.
-    """
-    import pandas as pd
-
-    from lexigraph.session import materialize
-
-    entries = clean_lexicon(lexicon)
-    words = entries.select("word").distinct()
-    stops = entries.filter(F.col("kind") == "stop").select(F.col("word").alias("term")).distinct()
-    longest = words.agg(F.max(F.char_length("word"))).scalar()
-
-    lines = materialize(
-        docs.select(*keep, F.lower(F.col(text)).alias("_text")).withColumn("_line", F.monotonically_increasing_id())
-    )
-    starts = lines.select(
-        "_line",
-        "_text",
-        F.posexplode_outer(F.regexp_extract_all("_text", F.lit("(?s)."), 0)).alias("_i", "_c"),
-    ).filter(F.col("_c").isNotNull())
-    candidates = starts.select(
-        "_line", "_i", F.explode(F.sequence(F.lit(1), F.coalesce(longest, F.lit(0)).cast("int"))).alias("_n"), "_text"
-    ).select("_line", "_i", "_n", F.substring("_text", F.col("_i") + 1, F.col("_n")).alias("word"))
-    matches = (
-        candidates.filter(F.char_length("word") == F.col("_n"))
-        .join(words, "word")
-        .groupBy("_line", "_i")
-        .agg(F.max("_n").alias("_n"))
-    )
-    per_line = matches.groupBy("_line").agg(F.map_from_entries(F.collect_list(F.struct("_i", "_n"))).alias("_m"))
-    walked_in = lines.join(per_line, "_line", "left")
-
-    def walk(batches):
-        import regex
-
-        han = regex.compile(r"\p{Han}")
-        run = regex.compile(r"[\p{L}\p{N}--\p{Han}]", flags=regex.V1)
-        for pdf in batches:
-            out_line, out_pos, out_term = [], [], []
-            for line, s, m in zip(pdf["_line"], pdf["_text"], pdf["_m"]):
-                best = dict(m) if m is not None else {}
-                i, pos, n = 0, 0, len(s)
-                while i < n:
-                    if best.get(i):
-                        term, i = s[i : i + best[i]], i + best[i]
-                    elif han.match(s[i]):
-                        term, i = s[i], i + 1
-                    elif run.match(s[i]):
-                        j = i
-                        while j < n and run.match(s[j]) and not han.match(s[j]):
-                            j += 1
-                        term, i = s[i:j], j
-                    else:
-                        i += 1
-                        continue
-                    out_line.append(line)
-                    out_pos.append(pos)
-                    out_term.append(term)
-                    pos += 1
-            yield pd.DataFrame({"_line": out_line, "pos": out_pos, "term": out_term})
-
-    terms = walked_in.select("_line", "_text", "_m").mapInPandas(walk, "_line long, pos int, term string")
-    kept = terms.join(stops, "term", "left_anti")
-    return kept.join(lines.select("_line", *keep), "_line").select(*keep, "pos", "term")
-
-
-def segment_with_lexicon(
-    docs: DataFrame,
-    lexicon: DataFrame,
-    text: str = "text",
-    keep: tuple[str, ...] = (),
-    max_words: int = MAX_DICTIONARY_WORDS,
-) -> DataFrame:
-    """Segment with the regex when the lexicon is within ``max_words``, else by joins."""
-    try:
-        compiled = Lexicon.from_table(lexicon, max_words)
-    except ValueError:
-        return segment_terms_by_join(docs, lexicon, text, keep)
-    return segment_terms(docs, compiled, text, keep)
+def segment_with_lexicon(docs: DataFrame, lexicon: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Segment with the words of a lexicon table."""
+    return segment_terms(docs, Lexicon.from_table(lexicon), text, keep)

@@ -4,16 +4,13 @@
 * Document frequency per term: one HLL sketch per term.  Sketches stay in
   their sparse (coupon list) form while a term is rare, so small counts are
   near exact and memory follows the data, not a fixed register array.
-* Heavy words: a Misra-Gries summary of ``capacity`` counters per task.
-  Summaries are summed per word in a shuffle; a word's summed counter
-  undercounts it by at most T / (capacity + 1) over all T occurrences.
+* Heavy words: one frequent-items sketch per task, merged into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,29 +32,17 @@ def approx_distinct_per_key(values: DataFrame, key: str, column: str, lg_k: int
     return per_key.select(key, F.hll_sketch_estimate("s").cast("bigint").alias("estimate"))
 
 
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["word"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest counter from all and
-                # keep the positive ones: the mergeable Misra-Gries step.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"word": counters.index.astype(object), "count": counters.values.astype("int64")})
+def heavy_hitters(words: DataFrame, share: float, tolerance: float) -> DataFrame:
+    """word, n_est for the words that make up at least ``share`` of all words.
 
-    return summarize
-
-
-def heavy_hitters(words: DataFrame, share: float, capacity: int) -> DataFrame:
-    """word, n_est for words whose summed counter reaches ``share`` of all words.
-
-    With error bound e = T / (capacity + 1), every word with n >= share * T + e
-    is reported and no word with n < share * T is.
+    Every estimate is within ``tolerance`` of the true share.  A word just
+    below ``share`` may be reported, none that misses it by two tolerances.
     """
     total = words.agg(F.count(F.lit(1))).scalar()
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count bigint")
-    counters = summaries.groupBy("word").agg(F.sum("count").alias("n_est"))
-    return counters.filter(F.col("n_est") >= F.lit(share) * total).select("word", "n_est")
+    # The sketch errs by at most 3.5 / tracked of all words.
+    tracked = 1 << math.ceil(math.log2(3.5 / tolerance))
+    most = math.ceil(1 / (share - 2 * tolerance))
+    top = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias("word"), F.col("count").alias("n_est")).filter(
+        F.col("n_est") >= F.lit(share - tolerance) * total
+    )

@@ -144,3 +144,19 @@ def top_documents_per_term(scores: DataFrame, k: int = 10, splits: int = TOP_K_S
     kept = first.filter(F.col("_r") <= k).drop("_r", "_split")
     final = kept.withColumn("rank_pos", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
     return final.filter(F.col("rank_pos") <= k).select("term", F.col("rank_pos").cast("int"), "doc_id", "score")
+
+
+def cooccurrences(terms: DataFrame, line: tuple[str, ...], reach: int = 4) -> DataFrame:
+    """term_a, term_b, n, n_docs: ordered pairs of terms at most ``reach`` positions apart on a line.
+
+    ``terms`` has the ``line`` columns, doc_id, pos and term.  Every term looks
+    at the few that follow it, so a line costs as many rows as it has pairs.
+    """
+    following = Window.partitionBy(*line).orderBy("pos")
+    ahead = F.array(*[F.lead(F.struct("pos", "term"), i).over(following) for i in range(1, reach + 1)])
+    near = terms.withColumn("ahead", ahead).select(
+        "doc_id", "pos", F.col("term").alias("term_a"), F.explode(F.filter("ahead", lambda x: x["pos"] <= F.col("pos") + reach)).alias("b")
+    )
+    # One row per document first: documents are then counted without a distinct.
+    per_doc = near.groupBy("doc_id", "term_a", F.col("b.term").alias("term_b")).agg(F.count(F.lit(1)).alias("n"))
+    return per_doc.groupBy("term_a", "term_b").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_docs"))

@@ -139,3 +139,10 @@ def tfidf_kmeans_clusters(spark: SparkSession, tables: str, k: int = 8, rounds:
 def top_documents_per_term(spark: SparkSession, tables: str) -> DataFrame:
     """The ten highest-scoring documents of each term: keyword search over TF-IDF."""
     return tfidf.top_documents_per_term(_scores(spark, tables), 10)
+
+
+def term_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of terms within five positions of each other, for collocations."""
+    docs = corpus_src.corpus_documents(corpus_lines(spark, tables))
+    terms = segment_with_lexicon(docs, read_table(spark, tables, "lexicon"), keep=("file_name", "line_no", "doc_id"))
+    return tfidf.cooccurrences(terms, ("file_name", "line_no"))

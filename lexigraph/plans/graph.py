@@ -50,6 +50,10 @@ def graph_nodes(spark: SparkSession, tables: str) -> DataFrame:
     return graph_ops.graph_nodes(lines(spark, tables))
 
 
+def graph_components(spark: SparkSession, tables: str) -> DataFrame:
+    return graph_ops.graph_components(lines(spark, tables))
+
+
 def rank_contributions(spark: SparkSession, tables: str) -> DataFrame:
     return graph_ops.rank_contributions(lines(spark, tables))
 

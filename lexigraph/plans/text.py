@@ -16,11 +16,10 @@ from lexigraph.session import read_table, scratch_path
 from lexigraph.sources.lines import distinct_lines, distinct_lines_with_copies
 from lexigraph.sources.tables import write_table
 
-# Heavy words make up at least this share of all words; the summary is sized
-# so that its counters are off by less than a tenth of that share.
+# Heavy words make up at least this share of all words; estimates are off by
+# less than a twentieth of it.
 HEAVY_SHARE = 0.001
-HEAVY_REPORT_SHARE = 0.0009
-HEAVY_CAPACITY = 10_000
+HEAVY_TOLERANCE = 0.00005
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,4 +76,4 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_heavy_words(spark: SparkSession, tables: str) -> DataFrame:
     toks = text_lines(spark, tables).select(F.explode(words.space_words_col()).alias("word"))
-    return sketches.heavy_hitters(toks, HEAVY_REPORT_SHARE, HEAVY_CAPACITY)
+    return sketches.heavy_hitters(toks, HEAVY_SHARE, HEAVY_TOLERANCE)

@@ -67,24 +67,9 @@ def strict_graph_lines(lines: DataFrame) -> DataFrame:
     input would stop on a bad record.
     """
     parsed = parse_rank_lines(lines)
-    checked = F.when(
-        ~F.col("is_valid"),
-        F.raise_error(
-            F.concat(
-                F.lit("malformed adjacency line: "),
-                F.col("file_name"),
-                F.lit(":"),
-                F.col("line_no").cast("string"),
-                F.lit(" ("),
-                F.col("reason"),
-                F.lit(")"),
-            )
-        ),
-    )
-    return parsed.select(
-        "file_name",
-        "line_no",
-        F.coalesce(checked.cast("string"), F.col("id")).alias("id"),
-        "rank",
-        "links",
+    message = F.concat(
+        F.lit("malformed adjacency line: "), "file_name", F.lit(":"), F.col("line_no").cast("string"), F.lit(" ("), "reason", F.lit(")")
     )
+    # The check is a filter, so it runs whichever columns the caller reads.
+    checked = parsed.filter(F.when(F.col("is_valid"), True).otherwise(F.raise_error(message).cast("boolean")))
+    return checked.select("file_name", "line_no", "id", "rank", "links")

@@ -1,7 +1,9 @@
 """Corpus parsing, segmentation and TF-IDF on small corpora built here."""
 
 import math
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,7 +111,6 @@ def test_trie_pattern_prefers_longest_and_backtracks(spark):
 
 
 def test_trie_matches_plain_alternation_on_many_words(spark):
-    import random
 
     rng = random.Random(7)
     alphabet = [chr(c) for c in range(0x4E00, 0x4E00 + 60)]
@@ -141,20 +142,6 @@ def test_lexicon_cleanup(spark):
     assert got == {("我们", "word"): (2, 2), ("的", "stop"): (1, 1)}
 
 
-def test_join_segmentation_equals_regex_segmentation(spark, sf001, odd):
-    from lexigraph.operators.segment import segment_terms_by_join
-
-    for tables in (sf001, odd):
-        lexicon = spark.read.parquet(f"{tables}/lexicon.parquet")
-        lines = spark.read.parquet(f"{tables}/corpus_lines.parquet").dropDuplicates(["file_name", "line_no"])
-        docs = corpus_documents(lines)
-        keep = ("file_name", "line_no", "doc_id")
-        fast = segment_terms(docs, Lexicon.from_table(lexicon), keep=keep)
-        joined = segment_terms_by_join(docs, lexicon, keep=keep)
-        assert fast.exceptAll(joined).count() == 0
-        assert joined.exceptAll(fast).count() == 0
-
-
 def test_top_documents_split_rounds_equal_one_round(spark):
     from pyspark.sql import Window
 
@@ -178,16 +165,26 @@ def test_approx_document_frequency_within_bound(spark, sf001):
     assert all(abs(est[t] - df) <= max(2, 0.03 * df) for t, df in exact.items())
 
 
-def test_lexicon_over_the_bound_switches_to_joins(spark):
+def test_a_large_lexicon_gives_the_longest_matches(spark):
     from lexigraph.operators.segment import segment_with_lexicon
 
-    lexicon = spark.createDataFrame(
-        [(i, w, k) for i, (w, k) in enumerate([("我们", "word"), ("使用", "word"), ("数据", "word"), ("数据库", "word"), ("的", "stop")])],
-        "entry_id bigint, word string, kind string",
-    )
-    docs = spark.createDataFrame([("1", "我们使用的数据库Spark4"), ("2", "数据，数据库！ok")], "doc_id string, text string")
-    small = segment_with_lexicon(docs, lexicon, keep=("doc_id",), max_words=2)
-    regex = segment_with_lexicon(docs, lexicon, keep=("doc_id",))
-    got = sorted((r.doc_id, r.pos, r.term) for r in small.collect())
-    assert got == sorted((r.doc_id, r.pos, r.term) for r in regex.collect())
-    assert got[:4] == [("1", 0, "我们"), ("1", 1, "使用"), ("1", 3, "数据库"), ("1", 4, "spark4")]
+    rng = random.Random(3)
+    alphabet = [chr(0x4E00 + i) for i in range(900)]
+    words = {"".join(rng.choice(alphabet) for _ in range(rng.randint(2, 3))) for _ in range(300_000)}
+    text = "".join(rng.choice(alphabet) for _ in range(4000)) + "".join(sorted(words)[:500])
+    lexicon = spark.createDataFrame(pd.DataFrame({"word": sorted(words)})).selectExpr("0L entry_id", "word", "'word' kind")
+    docs = spark.createDataFrame([("1", text)], "doc_id string, text string")
+    got = [r.term for r in segment_with_lexicon(docs, lexicon, keep=("doc_id",)).orderBy("pos").collect()]
+    expected, i = [], 0
+    while i < len(text):
+        n = next((n for n in (3, 2) if text[i : i + n] in words), 1)
+        expected.append(text[i : i + n])
+        i += n
+    assert got == expected
+
+
+def test_cooccurrences_within_a_window(spark):
+    rows = [("f", 1, "d", 0, "x"), ("f", 1, "d", 1, "y"), ("f", 1, "d", 2, "x"), ("f", 1, "d", 6, "z"), ("f", 2, "d", 0, "z"), ("f", 3, "e", 3, "x"), ("f", 3, "e", 4, "y")]
+    terms = spark.createDataFrame(rows, "file_name string, line_no long, doc_id string, pos int, term string")
+    got = {(r.term_a, r.term_b): (r.n, r.n_docs) for r in tfidf.cooccurrences(terms, ("file_name", "line_no")).collect()}
+    assert got == {("x", "y"): (2, 2), ("x", "x"): (1, 1), ("y", "x"): (1, 1), ("x", "z"): (1, 1)}

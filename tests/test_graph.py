@@ -67,8 +67,9 @@ def test_uniform_teleport_law(spark):
 def test_two_steps_and_fixed_point(spark):
     it = RankIteration(graph_lines(rank_lines(spark, FOUR)))
     assert as_map(it.run_steps(1)) == pytest.approx({"A": 0.15, "B": 0.216667, "C": 0.416667, "D": 0.216667}, abs=1e-6)
+    it = RankIteration(graph_lines(rank_lines(spark, FOUR)))
     assert as_map(it.run_steps(2)) == pytest.approx({"A": 0.136667, "B": 0.176667, "C": 0.51, "D": 0.176667}, abs=1e-6)
-    ranks, steps = it.converge()
+    ranks, steps = RankIteration(graph_lines(rank_lines(spark, FOUR))).converge()
     expected = {"A": 15 / 148, "B": 19 / 148, "C": 95 / 148, "D": 19 / 148}
     got = as_map(ranks)
     assert all(abs(got[k] - v) <= 1e-6 * v for k, v in expected.items())
@@ -91,18 +92,18 @@ def test_node_level_steps_match_repeated_single_steps(spark):
     assert ranks == pytest.approx(r)
 
 
-def test_hot_sources_are_split_into_buckets(spark, monkeypatch):
-    from lexigraph.operators import iterate
-
-    monkeypatch.setattr(iterate, "MIN_HOT_EDGES", 2)
+def test_hubs_are_salted_and_plans_grow_evenly(spark):
     text = "H 1.0 " + " ".join(f"n{i}" for i in range(40)) + "\n" + "".join(f"n{i} 0.1 H n{(i + 1) % 40}\n" for i in range(40))
     lines = graph_lines(rank_lines(spark, text))
-    split = RankIteration(lines, partitions=4)
-    assert split.has_hot
-    monkeypatch.setattr(iterate, "MIN_HOT_EDGES", 10_000)
+    split = RankIteration(lines, partitions=4, links_per_salt=4)
+    assert split.nodes.where("id = 'H'").first().salts == 10
+    inflow, leaves = split.first_inflow(), []
+    for _ in range(10):
+        inflow = split.step(inflow)
+        leaves.append(inflow._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+    assert {b - a for a, b in zip(leaves, leaves[1:])} == {leaves[1] - leaves[0]}
     plain = RankIteration(lines, partitions=4)
-    assert not plain.has_hot
-    assert as_map(split.run_steps(4)) == pytest.approx(as_map(plain.run_steps(4)))
+    assert as_map(split.run_steps(10)) == pytest.approx(as_map(plain.run_steps(10)))
 
 
 def test_history_changes_shrink(spark):
@@ -159,3 +160,38 @@ def test_fixed_point_against_power_iteration(spark, sf001, uniform):
     assert set(got) == set(expected)
     worst = max(abs(got[k] - v) / v for k, v in expected.items())
     assert worst <= 1e-6, (worst, steps)
+
+
+def test_top_pages_and_iterate_job_reach_the_fixed_point(spark, sf001, tmp_out):
+    from lexigraph.plans import graph as graph_plan
+    from lexigraph.plans import jobs
+
+    expected = _numpy_fixed_point(graph_lines(spark.read.parquet(f"{sf001}/rank_lines.parquet")).collect(), False)
+    best = sorted(expected, key=lambda v: (-expected[v], v))[:100]
+    top = graph_plan.top_ranked_pages(spark, sf001).orderBy("rank_pos").collect()
+    assert all(abs(r.rank - expected[v]) <= 1e-6 * expected[v] for r, v in zip(top, best)) and len(top) == 100
+    written = as_map(jobs.pagerank_iterate_job(spark, sf001, tmp_out).select("id", "rank"))
+    assert max(abs(written[v] - r) / r for v, r in expected.items()) <= 1e-6
+
+
+def test_strict_lines_fail_whichever_columns_are_read(spark):
+    lines = rank_lines(spark, "A 0.5 B\nB n/a A\n")
+    for read in (lambda d: d.count(), lambda d: d.select("rank").collect()):
+        with pytest.raises(Exception, match="malformed adjacency line"):
+            read(strict_graph_lines(lines))
+
+
+def test_a_line_separator_after_the_rank_is_no_part_of_it(spark):
+    lines = spark.createDataFrame([("g", 1, "A 0.5\u2028"), ("g", 2, "A 0.5")], LINE_SCHEMA)
+    assert {r.line_no: r.is_valid for r in validate_rank_lines(lines).collect()} == {1: False, 2: True}
+    assert [r.line_no for r in graph_lines(lines).collect()] == [2]
+
+
+def test_components_follow_chains_and_hubs(spark):
+    from lexigraph.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(100, 140)]
+    hub = [(7, i) for i in range(8, 60)] + [(3, 50)]
+    edges = spark.createDataFrame([*chain, *hub, (200, 200), (7, 8), (None, 1)], "a long, b long")
+    got = {r.node: r.root for r in connected_components(edges).collect()}
+    assert got == {**{i: 100 for i in range(100, 141)}, **{i: 3 for i in [3, *range(7, 60)]}, 200: 200}

@@ -87,10 +87,10 @@ def test_heavy_words_bounds(spark, sf001):
         assert abs(est - exact[w]) <= 0.0001 * total
 
 
-def test_heavy_hitters_with_tiny_summaries(spark):
+def test_heavy_hitters_with_few_counters(spark):
     # Few counters force the summary to evict words; the bound still holds.
     data = ["hot"] * 500 + ["warm"] * 200 + [f"w{i}" for i in range(300)]
     df = spark.createDataFrame([(w,) for w in data], "word string").repartition(4)
-    got = {r.word: r.n_est for r in sketches.heavy_hitters(df, 0.15, 20).collect()}
+    got = {r.word: r.n_est for r in sketches.heavy_hitters(df, 0.15, 0.03).collect()}
     assert set(got) == {"hot", "warm"}
-    assert all(abs(got[w] - n) <= 1000 / 21 for w, n in [("hot", 500), ("warm", 200)])
+    assert all(abs(got[w] - n) <= 30 for w, n in [("hot", 500), ("warm", 200)])
