@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """doc_id, source and the token ids with their byte offsets."""
-    encode = bpe.encoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    return docs.select("doc_id", "source", encode(F.col("text")).alias("tokens")).select("doc_id", "source", "tokens.ids", "tokens.offsets")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)
+    return bpe.encode(docs.select("doc_id", "source", "text"), path).select("doc_id", "source", "tokens.ids", "tokens.offsets")
 
 
 STAGES = [

@@ -25,16 +25,19 @@ import heapq
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENS = StructType([StructField(name, ArrayType(IntegerType())) for name in ("ids", "offsets")])
 
 # Symbols the automaton reads.  A white space character is the last of its run
 # when something else follows it; an apostrophe may open a contraction.
@@ -299,24 +302,31 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encoder(path: str) -> Callable[[Column], Column]:
-    """A function from a text column to (ids, offsets): token ids and the byte where each token starts."""
+def encode(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the text replaced by ``tokens``: its ids and the byte where each one starts.
 
-    @F.arrow_udf("struct<ids: array<int>, offsets: array<int>>")
-    def encode(column: pa.Array) -> pa.Array:
+    A column that was called ``tokens`` before is replaced as well.  Results
+    leave a task in small batches, as tokens take more room than their text.
+    """
+    others = [c for c in docs.columns if c not in (text_col, "tokens")]
+    fields = [docs.schema[c] for c in others]
+    schema = StructType([*fields, StructField("tokens", TOKENS)])
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
-        texts = ["" if t is None else t for t in column.to_pylist()]
-        ids, offsets, bounds = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [0]
-        for group in _groups(texts):
-            some, ends = words.encode(group)
-            begins = np.concatenate(([0], np.cumsum(words.lengths[some])))
-            ids.append(some)
-            offsets.append((begins[:-1] - np.repeat(begins[ends[:-1]], np.diff(ends))).astype(np.int32))
-            bounds += (ends[1:] + bounds[-1]).tolist()
-        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(x))) for x in (ids, offsets)]
-        return pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+        for batch in batches:
+            lengths, at = pc.utf8_length(batch.column(len(others))).fill_null(0).to_numpy(zero_copy_only=False), 0
+            for count in _group_sizes(lengths):
+                part = batch.slice(at, count)
+                ids, ends = words.encode(["" if t is None else t for t in part.column(len(others)).to_pylist()])
+                begins = np.concatenate(([0], np.cumsum(words.lengths[ids])))
+                offsets = (begins[:-1] - np.repeat(begins[ends[:-1]], np.diff(ends))).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (ids, offsets)]
+                found = pa.StructArray.from_arrays(lists, ["ids", "offsets"])
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], found], [*others, "tokens"])
+                at += count
 
-    return encode
+    return docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_col).alias("text")).mapInArrow(tokens, schema)
 
 
 def decoder(path: str) -> Callable[[Column], Column]:
@@ -341,14 +351,13 @@ def decoder(path: str) -> Callable[[Column], Column]:
     return decode
 
 
-def _groups(texts: list[str]) -> list[list[str]]:
-    """Consecutive texts of about one block of characters together."""
-    groups: list[list[str]] = []
-    size = BLOCK
-    for text in texts:
+def _group_sizes(lengths: np.ndarray) -> Iterator[int]:
+    """How many consecutive texts make up about one block of characters, again and again."""
+    count = size = 0
+    for length in lengths.tolist():
+        count, size = count + 1, size + length + 1
         if size >= BLOCK:
-            groups.append([])
-            size = 0
-        groups[-1].append(text)
-        size += len(text) + 1
-    return groups
+            yield count
+            count = size = 0
+    if count:
+        yield count

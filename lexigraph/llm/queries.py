@@ -36,12 +36,12 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded and decoded again, as digests."""
     path = _tokenizer_file(bpe.RANK_FILE)
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encoder(path)(F.col("text")).alias("encoded"))
+    encoded = bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
     return encoded.select(
         "doc_id",
-        F.size("encoded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("encoded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoder(path)(F.col("encoded")), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decoder(path)(F.col("tokens")), 256).alias("decoded_sha256"),
     )
 
 

@@ -46,9 +46,9 @@ def test_ids_equal_the_public_tokenizer(rank_file, reference, monkeypatch):
 def test_round_trip_keeps_offsets_and_extra_columns(spark, rank_file):
     texts = [*odd_texts(50), None, "", "long text " * 20_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("other"))
-    encoded = rows.withColumn("tokens", bpe.encoder(rank_file)(F.col("text")))
+    encoded = bpe.encode(rows, rank_file)
     for r in encoded.withColumn("back", bpe.decoder(rank_file)(F.col("tokens"))).collect():
-        assert bytes(r.back).decode() == (r.text or "") and r.ids == "other"
+        assert bytes(r.back).decode() == (texts[r.doc_id] or "") and r.ids == "other"
         assert list(r.tokens.offsets) == sorted(r.tokens.offsets) and len(r.tokens.ids) == len(r.tokens.offsets)
     assert encoded.limit(0).collect() == []
 
