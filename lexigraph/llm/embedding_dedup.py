@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexigraph.llm.rows import hashed_sample
 from lexigraph.llm.vector_graph import BEAM, build, range_search
 from lexigraph.operators.components import connected_components
 from lexigraph.session import stage_table
@@ -244,7 +245,7 @@ def _roots(a: np.ndarray, b: np.ndarray) -> dict[int, int]:
 
 def audit_recall(distinct: DataFrame, links: DataFrame, cosine: float, audited: int = AUDITED) -> float:
     """The part of a vector sample's links that was found, measured against all vectors."""
-    sample = distinct.orderBy(F.xxhash64("node")).limit(audited).select("node", "label", "vector").toArrow()
+    sample = hashed_sample(distinct.select("node", "label", "vector"), "node", audited).toArrow()
     if not sample.num_rows:
         return 1.0
     nodes, labels = sample.column("node").to_pylist(), sample.column("label").to_pylist()

@@ -32,3 +32,14 @@ def without(rows: DataFrame, row: str, lost: DataFrame) -> DataFrame:
     rows only when the list is too long to send to every task.
     """
     return rows.join(stage_table(lost, "lost-rows"), row, "left_anti").drop(row)
+
+
+def hashed_sample(df: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows of ``df``, chosen by a hash of ``key``.
+
+    Rows are thinned before they are ranked, so what all tasks together send
+    stays about as small however many tasks there are.
+    """
+    rate = min(1.0, 2 * most / max(1, df.count()))
+    h = F.xxhash64(key)
+    return df.where(F.pmod(h, F.lit(1 << 40)) < int(rate * (1 << 40))).orderBy(h).limit(most)

@@ -30,6 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.llm.rows import hashed_sample
 from lexigraph.session import stage_table
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -133,10 +134,10 @@ def write_warc(
     records = numbered.join(stage_table(copied, "copied-payloads"), "sha1", "left").select(
         "id", "url", "payload", F.col("first.id").alias("refers_to"), F.coalesce(F.col("row") != F.col("first.row"), F.lit(False)).alias("revisit")
     )
-    sample = numbered.select("id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"), F.xxhash64("row").alias("h"))
+    sample = hashed_sample(numbered.select("row", "id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")), "row", SAMPLE_RECORDS)
     samples = [
         record_bytes(r.id, r.url, bytes(r.payload), payload_digest(bytes(r.payload)), None, False, date)
-        for r in sample.orderBy("h").limit(SAMPLE_RECORDS).collect()
+        for r in sample.collect()
     ]
     dictionary = build_dictionary(samples)
 
