@@ -6,7 +6,7 @@ block_size, modified_at, owner and blocks (offset, length, hosts).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A path component that starts with '_' or '.': markers, hidden files and
@@ -92,3 +92,43 @@ def dataset_storage_summary(status: DataFrame, root: str = "/data/") -> DataFram
             F.max("modified_at").alias("last_modified"),
         )
     )
+
+
+# A directory's small files are summed in so many parts, each in a task of its own.
+MERGE_PARTS = 1024
+
+
+def merge_plan(status: DataFrame) -> DataFrame:
+    """path, length, target, target_length: which small data files to merge.
+
+    A file is small below its block size.  Small files of one directory,
+    suffix and block size are laid end to end and cut at every block size:
+    files between two cuts merge, and a file that a cut goes through stays
+    alone.  Merged files thus fit into a block, and there are at most twice as
+    many as full blocks, plus one.
+    """
+    group = ["directory", "suffix", "block_size"]
+    name = file_name()
+    small = data_files(status).filter(F.col("length") < F.col("block_size")).select(
+        "path",
+        "length",
+        "block_size",
+        F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("directory"),
+        F.when(F.contains(name, F.lit(".")), F.substring_index(name, ".", -1)).otherwise("").alias("suffix"),
+        F.pmod(F.xxhash64("path"), F.lit(MERGE_PARTS)).alias("part"),
+    )
+    parts = small.groupBy(*group, "part").agg(F.sum("length").alias("size"))
+    before = F.sum("size").over(Window.partitionBy(*group).orderBy("part")) - F.col("size")
+    within = F.sum("length").over(Window.partitionBy(*group, "part").orderBy("path").rowsBetween(Window.unboundedPreceding, 0))
+    placed = (
+        small.join(parts.select(*group, "part", before.alias("before")), [*group, "part"])
+        .withColumn("end", F.col("before") + within)
+        .withColumn("first", F.expr("(end - length) div block_size"))
+        .withColumn("last", F.expr("(end - 1) div block_size"))
+    )
+    cut = F.when(F.col("first") < F.col("last"), "-cut").otherwise("")
+    ending = F.when(F.col("suffix") == "", "").otherwise(F.concat(F.lit("."), "suffix"))
+    target = F.concat("directory", F.lit("/merged-"), F.col("block_size").cast("string"), F.lit("-"), F.col("first").cast("string"), cut, ending)
+    return placed.select("path", "length", target.alias("target")).withColumn(
+        "target_length", F.sum("length").over(Window.partitionBy("target"))
+    )

@@ -16,7 +16,7 @@ from lexigraph.operators import stagestats, tfidf, words
 from lexigraph.operators.iterate import RankIteration
 from lexigraph.operators.ordering import with_global_position
 from lexigraph.operators.segment import segment_with_lexicon
-from lexigraph.operators.storage import file_inventory
+from lexigraph.operators.storage import file_inventory, merge_plan
 from lexigraph.plans import corpus as corpus_plan
 from lexigraph.plans import graph as graph_plan
 from lexigraph.plans import text as text_plan
@@ -24,8 +24,14 @@ from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import adjacency
 from lexigraph.sources import corpus as corpus_src
 from lexigraph.sources import stage as stage_src
-from lexigraph.sources.tables import write_table
-from lexigraph.sources.textfiles import read_text_folder, write_kv_text, write_routed_kv_text, write_sorted_kv_text
+from lexigraph.sources.tables import refuse_existing, write_table
+from lexigraph.sources.textfiles import (
+    read_text_folder,
+    write_kv_text,
+    write_routed_kv_text,
+    write_sorted_kv_text,
+    write_text,
+)
 
 # A written line ``key<TAB>decimal``; the key may itself hold tabs.
 KV_LINE = r"(?s)^(.*)\t([0-9]+)\z"
@@ -102,26 +108,61 @@ def stage_one_rows(docs: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, Data
     return term_rows.unionByName(size_row), quarantined
 
 
-def tfidf_stage_one_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Segment the corpus and write term-document frequencies in shards 0-2, N in shard 3.
+def write_stage_one(lines: DataFrame, lexicon: DataFrame, output: str) -> None:
+    """Segment corpus lines and write term-document frequencies in shards 0-2, N in shard 3.
 
     Rejected lines and quarantined ids are written beside the output under
-    ``_rejects`` and ``_quarantine``.  Returns shard, key, n read back.
+    ``_rejects`` and ``_quarantine``.
     """
-    output = output or scratch_path(spark, "stage1")
-    lines = corpus_plan.corpus_lines(spark, tables)
+    place = [c for c in ("file_name", "line_no") if c in lines.columns]
     parsed = corpus_src.parse_corpus_lines(lines)
-    docs = parsed.filter("is_valid").select("file_name", "line_no", "doc_id", "text")
-    rows, quarantined = stage_one_rows(docs, read_table(spark, tables, "lexicon"))
+    rows, quarantined = stage_one_rows(parsed.filter("is_valid").select(*place, "doc_id", "text"), lexicon)
     write_routed_kv_text(rows, "shard", "key", "n", output)
-    write_table(parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "value", "reason"), output + "_rejects")
+    write_table(parsed.filter(~F.col("is_valid")).select(*place, "value", "reason"), output + "_rejects")
     write_table(quarantined, output + "_quarantine")
-    back = spark.read.schema("value string, shard int").option("lineSep", "\n").text(output).select(
+
+
+def read_stage_one(spark: SparkSession, path: str) -> DataFrame:
+    """shard, key, n of the lines that :func:`write_stage_one` wrote."""
+    return spark.read.schema("value string, shard int").option("lineSep", "\n").text(path).select(
         "shard",
         F.regexp_extract("value", KV_LINE, 1).alias("key"),
         F.regexp_extract("value", KV_LINE, 2).cast("bigint").alias("n"),
     )
-    return back
+
+
+def tfidf_stage_one_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the first stage of the corpus table; return shard, key, n read back."""
+    output = output or scratch_path(spark, "stage1")
+    write_stage_one(corpus_plan.corpus_lines(spark, tables), read_table(spark, tables, "lexicon"), output)
+    return read_stage_one(spark, output)
+
+
+def tfidf_folder_job(spark: SparkSession, input_folder: str, lexicon: DataFrame, output: str) -> DataFrame:
+    """TF-IDF of a folder of corpus text files in three stages, each reading the files of the one before.
+
+    Stages one and two leave term-document frequencies and document
+    frequencies under ``output``, stage three ``doc_id<TAB>entries`` lines;
+    earlier output there is replaced.  Returns doc_id, line.
+    """
+    one, two, three = (f"{output.rstrip('/')}/stage{n}" for n in (1, 2, 3))
+    write_stage_one(read_text_folder(spark, input_folder), lexicon, one)
+
+    saved = read_stage_one(spark, one)
+    # Ids hold no '_', so the last one ends the term.
+    term_key = r"(?s)^(.*)_([^_]*)\z"
+    tf = saved.filter(F.col("shard") < SHARDS).select(
+        F.regexp_extract("key", term_key, 2).alias("doc_id"), F.regexp_extract("key", term_key, 1).alias("term"), F.col("n").alias("tf")
+    )
+    write_sorted_kv_text(tfidf.document_frequency(tf), "term", "df", two, overwrite=True)
+
+    df = read_kv_lines(spark, two).select(
+        F.regexp_extract("line", KV_LINE, 1).alias("term"), F.regexp_extract("line", KV_LINE, 2).cast("bigint").alias("df")
+    )
+    n_docs = saved.filter(F.col("shard") == SHARDS).select(F.col("n").alias("n_docs"))
+    out = corpus_lines_out(tfidf.score(tfidf.term_stats(tf, df, n_docs)))
+    write_text(out.select(F.col("line").alias("value")), three, overwrite=True)
+    return read_kv_lines(spark, three).select(F.substring_index("line", "\t", 1).alias("doc_id"), "line")
 
 
 def routed_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -217,8 +258,8 @@ def _quarantine_rank_lines(spark: SparkSession, tables: str, output: str) -> Dat
     return parsed.filter("is_valid").select("file_name", "line_no", "id", "rank", "links")
 
 
-def _read_graph_lines(spark: SparkSession, path: str) -> DataFrame:
-    back = spark.read.option("lineSep", "\n").text(path)
+def read_graph_lines(spark: SparkSession, path: str) -> DataFrame:
+    back = read_text_folder(spark, path, lf_only=True)
     head = F.split(F.substring_index("value", " ", 1), "\t")
     rest = F.split("value", " ")
     return back.select(
@@ -232,10 +273,11 @@ def _read_graph_lines(spark: SparkSession, path: str) -> DataFrame:
 def pagerank_step_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine bad lines, apply one update, write ``id<TAB>rank links``; fail if output exists."""
     output = output or scratch_path(spark, "pagerank")
+    refuse_existing(spark, output)
     lines = _quarantine_rank_lines(spark, tables, output)
     step = graph_text(graph_ops.pagerank_step(lines))
-    step.select(F.col("line").alias("value")).write.mode("errorifexists").text(output)
-    return _read_graph_lines(spark, output)
+    write_text(step.select(F.col("line").alias("value")), output)
+    return read_graph_lines(spark, output)
 
 
 def pagerank_iterate_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -244,12 +286,13 @@ def pagerank_iterate_job(spark: SparkSession, tables: str, output: str | None =
     The number of updates taken is written beside the output under ``_steps``.
     """
     output = output or scratch_path(spark, "pagerank-fixed")
+    refuse_existing(spark, output)
     lines = _quarantine_rank_lines(spark, tables, output)
     it = RankIteration(lines)
     ranks, steps = it.converge()
-    graph_text(it.with_links(ranks)).select(F.col("line").alias("value")).write.mode("errorifexists").text(output)
+    write_text(graph_text(it.with_links(ranks)).select(F.col("line").alias("value")), output)
     spark.range(1).select(F.lit(steps).alias("steps")).write.mode("overwrite").parquet(output + "_steps")
-    return _read_graph_lines(spark, output).select("id", "rank", "links")
+    return read_graph_lines(spark, output).select("id", "rank", "links")
 
 
 # -- storage -----------------------------------------------------------------
@@ -259,3 +302,9 @@ def file_inventory_job(spark: SparkSession, tables: str, output: str | None = No
     """Write the data-file inventory as a table and return it."""
     output = output or scratch_path(spark, "inventory")
     return write_table(file_inventory(read_table(spark, tables, "file_status")), output)
+
+
+def small_file_merge_plan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the plan of which small data files to merge as a table and return it."""
+    output = output or scratch_path(spark, "merge-plan")
+    return write_table(merge_plan(read_table(spark, tables, "file_status")), output)

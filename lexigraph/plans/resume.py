@@ -1,11 +1,11 @@
-"""TF-IDF over a corpus as restartable stages.
+"""TF-IDF over a corpus, and repeated rank updates, as restartable stages.
 
 Stages run in order: term frequencies, corpus size, document frequencies,
 final lines.  Each stage writes into ``<root>/<stage>-<fingerprint>``,
 where the fingerprint covers the paths, sizes and modification times of
-the input files.  A stage counts as done only when Spark's commit marker
-``_SUCCESS`` is in its folder; a folder without it holds partial output
-and is written again.  Changed input gets new folders, so output of an
+the input files.  A stage counts as done once a row under ``<root>/done``
+says so, which is written after its output; a folder without that row may
+hold partial output and is written again.  Changed input gets new folders, so output of an
 older input is never mixed in.  Rerunning after a stop at any point
 therefore redoes exactly the unfinished stages and ends with the lines of
 an uninterrupted run, written once.
@@ -16,13 +16,18 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexigraph.operators import tfidf
+from lexigraph.operators.graph import pagerank_step
 from lexigraph.operators.segment import segment_with_lexicon
-from lexigraph.plans.jobs import corpus_lines_out
+from lexigraph.plans.jobs import corpus_lines_out, graph_text, read_graph_lines
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
+from lexigraph.sources.adjacency import parse_rank_lines
 from lexigraph.sources.lines import distinct_lines
+from lexigraph.sources.tables import is_done, mark_done, write_table
+from lexigraph.sources.textfiles import read_text_folder, write_text
 
 STAGES = ("tf", "ndocs", "df", "final")
 
@@ -31,26 +36,14 @@ class StopAfter(Exception):
     """Raised on request after a stage commits, to rehearse a restart."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed(spark: SparkSession, folder: str) -> bool:
-    fs, p = _fs(spark, folder.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(p))
-
-
-def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
+def input_fingerprint(frames: list[DataFrame]) -> str:
     """A digest of every input file's path, size and modification time."""
-    parts = []
-    for df in frames:
-        for uri in sorted(df.inputFiles()):
-            fs, p = _fs(spark, uri)
-            st = fs.getFileStatus(p)
-            parts.append(f"{uri}\t{st.getLen()}\t{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:16]
+    fields = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    sums = [
+        df.select(*fields).distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+        for df in frames
+    ]
+    return hashlib.sha256(repr([tuple(map(str, s)) for s in sums]).encode("utf-8")).hexdigest()[:16]
 
 
 def tfidf_resumable(
@@ -61,13 +54,14 @@ def tfidf_resumable(
     stop_after: str | None = None,
 ) -> DataFrame:
     """Run or resume the staged TF-IDF job under ``root``; return doc_id, line."""
-    fp = input_fingerprint(spark, [corpus_lines, lexicon])
+    fp = input_fingerprint([corpus_lines, lexicon])
     folder = {s: f"{root.rstrip('/')}/{s}-{fp}" for s in STAGES}
     docs = corpus_src.corpus_documents(distinct_lines(corpus_lines))
 
     def run(stage: str, build) -> None:
-        if not committed(spark, folder[stage]):
+        if not is_done(spark, root, f"{stage}-{fp}"):
             build().write.mode("overwrite").parquet(folder[stage])
+            mark_done(spark, root, f"{stage}-{fp}")
         if stop_after == stage:
             raise StopAfter(stage)
 
@@ -90,3 +84,26 @@ def tfidf_resume_job(spark: SparkSession, tables: str, root: str | None = None)
     """The staged TF-IDF job over the corpus and lexicon tables."""
     root = root or scratch_path(spark, "tfidf-stages")
     return tfidf_resumable(spark, read_table(spark, tables, "corpus_lines"), read_table(spark, tables, "lexicon"), root)
+
+
+def pagerank_folder_job(spark: SparkSession, input_folder: str, root: str, steps: int = 10) -> DataFrame:
+    """Update the ranks of a folder of graph files ``steps`` times; return id, rank, links.
+
+    Every update reads the graph lines that the one before wrote and writes
+    its own under ``root``, with invalid lines in a quarantine table beside
+    them.  Started again after a stop, the job goes on from the last update
+    that was completed for the same input files.
+    """
+    fp = input_fingerprint([spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(input_folder)])
+    folder, lf_only = input_folder, False
+    for number in range(1, steps + 1):
+        step = f"ranks-{number:03d}-{fp}"
+        target = f"{root.rstrip('/')}/{step}"
+        if not is_done(spark, root, step):
+            parsed = parse_rank_lines(read_text_folder(spark, folder, lf_only=lf_only))
+            write_table(parsed.filter(~F.col("is_valid")).select("file_name", "value", "reason"), target + "_quarantine")
+            ranks = pagerank_step(parsed.filter("is_valid").select("id", "rank", "links"))
+            write_text(graph_text(ranks).select(F.col("line").alias("value")), target, overwrite=True)
+            mark_done(spark, root, step)
+        folder, lf_only = target, True
+    return read_graph_lines(spark, folder).select("id", "rank", "links")

@@ -8,12 +8,17 @@ back so that every character of a line survives the round trip.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+import posixpath
+import re
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.session import stage_table
+from lexigraph.sources.tables import refuse_existing
+
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
 BOM = "﻿"
 
 
@@ -22,45 +27,25 @@ def _decoded_path(col: Column) -> Column:
     return F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
 
 
-def qualified_folder(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path`` as Spark reports file paths."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
-
-
 def files_with_bom(spark: SparkSession, path: str) -> DataFrame:
-    """Paths of the files under ``path`` that start with a BOM, not percent-encoded.
+    """URIs of the files under ``path`` that start with a BOM, not percent-encoded.
 
-    Lists the tree without reading file contents, then reads three bytes
-    per file inside the tasks.
+    The text source drops the mark, so all lines and line feeds it returns
+    are shorter than the file.  Only Spark reads the files, so this works on
+    every file system that Spark reads.  The size of a compressed file says
+    nothing about its lines; such files go without their mark.
     """
-
-    def starts_with_bom(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-
-        from urllib.parse import quote, urlsplit
-
-        for pdf in batches:
-            flags = []
-            for uri in pdf["path"]:
-                parts = urlsplit(uri)
-                if parts.scheme in ("", "file"):
-                    filesystem, inner = pafs.LocalFileSystem(), parts.path
-                else:
-                    filesystem, inner = pafs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}{quote(parts.path)}")
-                with filesystem.open_input_stream(inner) as stream:
-                    flags.append(stream.read(3) == b"\xef\xbb\xbf")
-            yield pd.DataFrame({"path": pdf["path"], "bom": flags})
-
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    sizes = (
+        lines.select(
+            _decoded_path(F.col("_metadata.file_path")).alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            (F.octet_length("value") + 1).cast("bigint").alias("read"),
+        )
+        .groupBy("path", "size")
+        .agg(F.sum("read").alias("read"))
     )
-    return listing.mapInPandas(starts_with_bom, "path string, bom boolean").filter("bom").select("path")
+    return sizes.filter((F.col("read") < F.col("size")) & ~F.col("path").rlike(COMPRESSED)).select("path")
 
 
 def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -> DataFrame:
@@ -78,7 +63,7 @@ def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -
         F.monotonically_increasing_id().alias("_row"),
         "value",
     )
-    bom_paths = files_with_bom(spark, path)
+    bom_paths = stage_table(files_with_bom(spark, path), "marked-files")
     if bom_paths.isEmpty():
         lines = raw.select("_path", "value")
     else:
@@ -94,16 +79,18 @@ def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -
             "_path",
             F.when(F.col("_bom"), F.concat(F.lit(BOM), F.col("value"))).otherwise(F.col("value")).alias("value"),
         )
-    return lines.select(relative_path(spark, path, F.col("_path")).alias("file_name"), "value")
+    return lines.select(relative_path(path, F.col("_path")).alias("file_name"), "value")
 
 
-def relative_path(spark: SparkSession, folder: str, path: Column) -> Column:
-    """``path`` (a decoded file URI under ``folder``) relative to ``folder``."""
-    from urllib.parse import unquote, urlsplit
+def relative_path(folder: str, path: Column) -> Column:
+    """``path`` (a decoded file URI under ``folder``) relative to ``folder``.
 
-    folder_path = unquote(urlsplit(qualified_folder(spark, folder)).path).rstrip("/")
-    # Any scheme and authority spelling, then the folder's own path.
-    pattern = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?\Q" + folder_path + r"\E/"
+    ``folder`` may be a URI of any scheme, an absolute path or a relative one.
+    """
+    inner = posixpath.normpath(re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder) or "/").rstrip("/")
+    # A relative folder lies in the working directory, of this machine or of a remote file system.
+    before = "" if inner.startswith("/") or not inner else rf"(?:\Q{os.getcwd()}\E|.*?)/"
+    pattern = rf"^(?:[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)?{before}\Q{inner}\E/"
     return F.regexp_replace(path, pattern, "")
 
 
@@ -112,14 +99,21 @@ def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.concat(F.col(key), F.lit("\t"), F.col(value).cast("string")).alias("value"))
 
 
+def write_text(lines: DataFrame, path: str, *, overwrite: bool = False) -> None:
+    """Write lines to a path without data, or with ``overwrite`` over what it holds."""
+    if not overwrite:
+        refuse_existing(lines.sparkSession, path)
+    lines.write.mode("overwrite" if overwrite else "append").text(path)
+
+
 def write_kv_text(df: DataFrame, key: str, value: str, path: str, *, overwrite: bool = False) -> None:
     """Write ``key<TAB>value`` lines as UTF-8 text under ``path``.
 
-    Without ``overwrite`` the write fails if ``path`` exists, before any file
-    is written.  With it, every earlier file under ``path`` is replaced.
+    Without ``overwrite`` the write fails if ``path`` holds data, before any
+    file is written.  With it, every earlier file under ``path`` is replaced.
     A failed job commits nothing, so no partial files are left behind.
     """
-    kv_lines(df, key, value).write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    write_text(kv_lines(df, key, value), path, overwrite=overwrite)
 
 
 def write_sorted_kv_text(df: DataFrame, key: str, value: str, path: str, *, overwrite: bool = False) -> None:
@@ -129,7 +123,7 @@ def write_sorted_kv_text(df: DataFrame, key: str, value: str, path: str, *, over
     read in name order give all lines in order; no single task sorts all rows.
     """
     ordered = kv_lines(df.repartitionByRange(F.col(key)).sortWithinPartitions(key), key, value)
-    ordered.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    write_text(ordered, path, overwrite=overwrite)
 
 
 def write_routed_kv_text(df: DataFrame, shard: str, key: str, value: str, path: str) -> None:

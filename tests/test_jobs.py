@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigraph.plans import jobs
-from lexigraph.plans.resume import StopAfter, tfidf_resumable
-from lexigraph.sources.textfiles import read_text_folder, write_kv_text
+from lexigraph.operators.graph import pagerank_step
+from lexigraph.operators.storage import merge_plan
+from lexigraph.plans.resume import StopAfter, pagerank_folder_job, tfidf_resumable
+from lexigraph.sources.textfiles import read_text_folder, relative_path, write_kv_text
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
 
@@ -116,3 +118,79 @@ def test_routed_shards_are_in_key_byte_order(spark, sf001, tmp_path):
         assert [p for p, _ in entries] == list(range(1, len(entries) + 1))
         keys = [line.rsplit("\t", 1)[0].encode("utf-8") for _, line in entries]
         assert keys == sorted(keys)
+
+
+def test_relative_paths_of_any_scheme(spark):
+    cases = [
+        ("s3a://bucket/in", "s3a://bucket/in/a/b c.txt"),
+        ("hdfs:///in/", "hdfs://name:8020/in/a/b c.txt"),
+        ("/in", "file:///in/a/b c.txt"),
+        ("in", "hdfs://name/user/me/in/a/b c.txt"),
+        (os.path.join("x", "..", "in"), f"file://{os.getcwd()}/in/a/b c.txt"),
+    ]
+    for folder, path in cases:
+        row = spark.createDataFrame([(path,)], "path string").select(relative_path(folder, F.col("path"))).first()
+        assert row[0] == "a/b c.txt", folder
+
+
+def test_refused_run_changes_nothing_and_failed_run_can_be_repeated(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "pr")
+    spark.createDataFrame([("g", 1, "A 1 B"), ("g", 2, "bad x")], LINE_SCHEMA).write.parquet(folder + "/rank_lines.parquet")
+    # An empty folder, as a failed write leaves it behind.
+    os.makedirs(out)
+    assert jobs.pagerank_step_job(spark, folder, out).count() == 2
+    other = str(tmp_path / "other")
+    spark.createDataFrame([("g", 9, "worse")], LINE_SCHEMA).write.parquet(other + "/rank_lines.parquet")
+    with pytest.raises(FileExistsError):
+        jobs.pagerank_step_job(spark, other, out)
+    assert [r.line_no for r in spark.read.parquet(out + "_quarantine").collect()] == [2]
+
+
+def test_tfidf_stages_read_each_others_files(spark, tmp_path, sf001):
+    # Made-up corpus lines: a rejected line, an id with '_', an id on two lines, CRLF and CR line ends.
+    words = [r.word for r in spark.read.parquet(f"{sf001}/lexicon.parquet").where("kind = 'word' and length(trim(word)) = 2").limit(4).collect()]
+    a, b, c, d = (w.strip() for w in words)
+    lines = [f"1\t{a}{b}{a}", "no tab", f"x_1\t{c}", f"2\t{b}{c}", f"1\t{d}", f"3\t{b}"]
+    root, tables = str(tmp_path / "in"), str(tmp_path / "tables")
+    write_files(root, {"a.txt": "\r\n".join(lines[:3]).encode(), "b/c.txt": "\r".join(lines[3:]).encode()})
+    kept = [("f", i, v, None) for i, v in enumerate(lines) if not v.startswith("x_")]
+    spark.createDataFrame(kept, LINE_SCHEMA + ", loaded_at timestamp").write.parquet(tables + "/corpus_lines.parquet")
+    lexicon = spark.read.parquet(f"{sf001}/lexicon.parquet")
+    lexicon.write.parquet(tables + "/lexicon.parquet")
+    out = str(tmp_path / "out")
+    for _ in range(2):  # earlier output is replaced
+        got = jobs.tfidf_folder_job(spark, root, lexicon, out).collect()
+    expected = jobs.tfidf_corpus_job(spark, tables).collect()
+    assert got and sorted(got) == sorted((r.doc_id, r.line) for r in expected)
+
+
+def test_rank_updates_read_their_own_output_and_resume(spark, tmp_path):
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_files(root, {"g0": b"A 0.6 B B X\nbad x\nB 0.3", "g1": b"C 0.1 A\r\nC 0.2 B\n"})
+    lines = spark.createDataFrame(
+        [("A", 0.6, ["B", "B", "X"]), ("B", 0.3, []), ("C", 0.1, ["A"]), ("C", 0.2, ["B"])], "id string, rank double, links array<string>"
+    )
+    pagerank_folder_job(spark, root, out, steps=1)
+    first = [d for d in os.listdir(out) if d.startswith("ranks-001") and not d.endswith("_quarantine")]
+    written = os.stat(os.path.join(out, first[0])).st_mtime_ns
+    got = {r.id: r for r in pagerank_folder_job(spark, root, out, steps=3).collect()}
+    assert os.stat(os.path.join(out, first[0])).st_mtime_ns == written
+    for _ in range(3):
+        lines = spark.createDataFrame(pagerank_step(lines).collect(), lines.schema)
+    assert {r.id: sorted(r.links) for r in lines.collect()} == {i: r.links for i, r in got.items()}
+    assert all(abs(got[r.id].rank - r.rank) < 1e-12 for r in lines.collect())
+
+
+def test_merge_plan_bounds(spark, sf001):
+    status = spark.read.parquet(f"{sf001}/file_status.parquet")
+    plan = merge_plan(status).join(status.select("path", "block_size"), "path").toPandas()
+    small = status.where("not is_dir and length > 0 and length < block_size and not path rlike '(^|/)[_.]'")
+    assert len(plan) == small.count() and plan["path"].is_unique
+    assert (plan["target_length"] <= plan["block_size"]).all()
+    assert (plan.groupby("target")["length"].transform("sum") == plan["target_length"]).all()
+    name = plan["path"].str.rpartition("/")
+    plan["group"] = name[0] + "|" + name[2].map(lambda n: n.rpartition(".")[2] if "." in n else "") + "|" + plan["block_size"].astype(str)
+    assert (plan.groupby("target")["group"].nunique() == 1).all()
+    for _, files in plan.groupby("group"):
+        total, block = files["length"].sum(), files["block_size"].iloc[0]
+        assert files["target"].nunique() <= (1 if total <= block else 2 * total / block + 1)
