@@ -95,15 +95,28 @@ def lattice(words: list[str], known: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return table, lengths
 
 
+def _all_ways(terms: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``rows``, which are sorted; the logarithm of each one's summed exponentials; and every term's share of its sum."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    sizes = np.diff(first, append=len(rows))
+    top = np.maximum.reduceat(terms, first, 0)
+    parts = np.exp(terms - np.repeat(top, sizes, 0))
+    sums = np.add.reduceat(parts, first, 0)
+    return rows[first], top + np.log(sums), parts / np.repeat(sums, sizes, 0)
+
+
 def forward(table: np.ndarray, model: np.ndarray) -> np.ndarray:
-    """Probability of the first t bytes of each word in each language, over all segmentations."""
-    alpha = np.zeros((table.shape[0], table.shape[2], model.shape[1]))
-    alpha[0] = 1.0
+    """Log-probability of the first t bytes of each word in each language, over all segmentations.
+
+    Probabilities of long words are too small for a float, their logarithms are not.
+    """
+    chances = np.log(model)
+    alpha = np.full((table.shape[0], table.shape[2], model.shape[1]), -np.inf)
+    alpha[0] = 0.0
     for t in range(1, table.shape[0]):
-        k, rows = np.nonzero(table[t] >= 0)
-        terms = alpha[t - k, rows] * model[table[t, k, rows]]
-        for language in range(model.shape[1]):
-            alpha[t, :, language] = np.bincount(rows, terms[:, language], table.shape[2])
+        rows, k = np.nonzero(table[t].T >= 0)
+        reached, sums, _ = _all_ways(alpha[t - k, rows] + chances[table[t, k, rows]], rows)
+        alpha[t, reached] = sums
     return alpha
 
 
@@ -112,21 +125,25 @@ def expected_counts(words: list[str], languages: np.ndarray, counts: np.ndarray,
     table, lengths = lattice(words, known)
     # Each word counts for one language only, whose probabilities are picked as they are needed.
     size, every = len(words), np.arange(len(words))
-    alpha, beta = np.zeros((2, table.shape[0], size))
-    alpha[0], beta[lengths, every] = 1.0, 1.0
+    chances = np.log(model)
+    alpha = np.full((table.shape[0], size), -np.inf)
+    alpha[0] = 0.0
     steps = []
     for t in range(1, table.shape[0]):
-        k, rows = np.nonzero(table[t] >= 0)
-        chance = model[table[t, k, rows], languages[rows]]
-        steps.append((t, k, rows, chance))
-        alpha[t] = np.bincount(rows, alpha[t - k, rows] * chance, size)
-    weight = counts / alpha[lengths, every]
+        rows, k = np.nonzero(table[t].T >= 0)
+        piece = table[t, k, rows]
+        reached, sums, shares = _all_ways(alpha[t - k, rows] + chances[piece, languages[rows]], rows)
+        alpha[t, reached] = sums
+        steps.append((t, k, rows, piece.astype(np.int64) * model.shape[1] + languages[rows], shares))
+    # How often a piece is expected to end at each byte, followed back from the ends of the words.
+    ending = np.zeros((table.shape[0], size))
+    ending[lengths, every] = counts
     cells, uses = [], []
-    for t, k, rows, chance in reversed(steps):
-        after = beta[t, rows] * chance
-        np.add.at(beta, (t - k, rows), after)
-        cells.append(table[t, k, rows].astype(np.int64) * model.shape[1] + languages[rows])
-        uses.append(alpha[t - k, rows] * after * weight[rows])
+    for t, k, rows, cell, shares in reversed(steps):
+        used = ending[t, rows] * shares
+        np.add.at(ending, (t - k, rows), used)
+        cells.append(cell)
+        uses.append(used)
     return np.bincount(np.concatenate(cells), np.concatenate(uses), model.size).reshape(model.shape)
 
 
@@ -207,14 +224,16 @@ class Scorer:
         found = [self.scores]
         for i in range(0, len(new), BATCH):
             table, lengths = lattice(new[i : i + BATCH], self.known)
-            found.append(np.log(forward(table, self.model)[lengths, np.arange(len(lengths))]))
+            found.append(forward(table, self.model)[lengths, np.arange(len(lengths))])
         self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
         self.scores = np.concatenate(found)
         at[missing] = [self.places[words[i]] for i in missing]
-        ends = np.cumsum([len(t) for t in texts])
-        sums = np.zeros((len(words) + 1, self.model.shape[1]))
-        np.cumsum(self.scores[at], 0, out=sums[1:])
-        return sums[ends] - sums[ends - [len(t) for t in texts]]
+        sums = np.zeros((len(texts), self.model.shape[1]))
+        counts = np.array([len(t) for t in texts])
+        filled = counts > 0
+        if filled.any():
+            sums[filled] = np.add.reduceat(self.scores[at], (np.cumsum(counts) - counts)[filled], 0)
+        return sums
 
 
 def identifier(docs: DataFrame, languages: list[str], model: np.ndarray, path: str) -> Callable[[Column], Column]:

@@ -68,7 +68,7 @@ def test_forward_sums_all_segmentations():
 
     words = ["a", "the", "straße", "ciónmente", "數據"]
     table, lengths = language.lattice(words, language.pieces(path))
-    sums = language.forward(table, model)[lengths, np.arange(len(words))]
+    sums = np.exp(language.forward(table, model)[lengths, np.arange(len(words))])
     assert np.allclose(sums, [all_ways(b" " + w.encode()) for w in words])
 
 
@@ -85,6 +85,21 @@ def test_languages_on_held_out_texts(spark, sf001):
     assert language.learn(docs.limit(0), path)[0] == []
 
 
+def test_long_words_spoil_no_language(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], language.PIECE_FILE)
+    # Made-up texts; the Chinese one is a single run of 64 rare letters.
+    chinese = "".join(chr(0x20000 + 7 * i) for i in range(64))
+    texts = [("the cat sat on the mat with another cat", "en"), ("le chat est assis sur la table avec un autre chat", "fr")]
+    taught = spark.createDataFrame([*texts, (chinese, "zh")], "text string, lang string")
+    for rows, known in ((taught, ["en", "fr", "zh"]), (taught.where("lang != 'zh'"), ["en", "fr"])):
+        languages, model = language.learn(rows, path)
+        assert languages == known and np.isfinite(model).all()
+        asked = spark.createDataFrame([(chinese,), (texts[1][0],), ("",), (texts[0][0],)], "text string").coalesce(1)
+        found = [r[0] for r in asked.select(language.identifier(asked, languages, model, path)(F.col("text"))).collect()]
+        assert [r.lang for r in found[1:]] == ["fr", "und", "en"] and all(0 <= r.score <= 1 for r in found)
+        assert found[0].lang == "zh" or "zh" not in known
+
+
 def test_toxicity_on_held_out_texts(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet").drop("quality"), "doc_id")
     english = rows.where("lang = 'en'")
