@@ -7,8 +7,10 @@ reach of a near-duplicate, so shards overlap.  Each shard builds a robust-pruned
 graph, the neighbour lists that a vector got in different shards are united, and
 every vector searches the united graph of its own cell from the medoids,
 expanding everything within the wanted range.  Cosines are verified in double
-precision.  A sample of vectors is compared with all others to audit recall; if
-it is too low, the search is repeated with a wider beam.
+precision.  A sample of vectors is compared with all others to audit recall; while
+it is too low, the search is repeated with wider cell borders and a wider beam.
+The last repetition misses nothing: its borders hold every possible
+near-duplicate, and each shard is compared in full.
 
 A cell that stays larger than a shard, such as one dense group, is cut into
 blocks, and its vectors search every block, so memory is bounded and no pair is
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigraph.llm.rows import hashed_sample
-from lexigraph.llm.vector_graph import BEAM, build, range_search
+from lexigraph.llm.vector_graph import BEAM, build, full_search, range_search
 from lexigraph.operators.components import connected_components
 from lexigraph.session import stage_table
 
@@ -40,6 +42,9 @@ SHARD = 8000
 CENTROID_SAMPLE, CENTROIDS = 50_000, 1024
 AUDITED = 256
 RECALL = 0.95
+# Border width in standard deviations of evenly spread differences, and beam, of
+# each search; without a beam, all vectors of a shard are compared.
+SEARCHES = ((4, BEAM), (8, 2 * BEAM), (16, 4 * BEAM), (math.inf, None))
 
 
 def near_duplicate_vectors(
@@ -59,15 +64,14 @@ def near_duplicate_vectors(
         rows.where(usable).groupBy("label", "vector").agg(first, F.count(F.lit(1)).alias("copies")).withColumn("node", F.col("first.row")),
         "distinct-vectors",
     )
-    cells = stage_table(_cells(distinct, cosine, shard), "vector-cells")
-    neighbours = stage_table(_graph(cells), "vector-graph")
-    beam = BEAM
-    while True:
+    for border, beam in SEARCHES:
+        cells = stage_table(_cells(distinct, cosine, shard, border), "vector-cells")
+        no_list = F.array().cast("array<long>").alias("neighbours")
+        neighbours = stage_table(_graph(cells), "vector-graph") if beam else distinct.select("node", no_list)
         found = stage_table(_search(cells, neighbours, cosine, beam), "vector-links")
         links = found.where("links is not null").groupBy("node").agg(F.sum("links").alias("links"))
-        if audit_recall(distinct, links, cosine) >= RECALL or beam >= 8 * BEAM:
+        if not beam or audit_recall(distinct, links, cosine) >= RECALL:
             break
-        beam *= 2
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     grouped = distinct.select("label", "vector", "node", "first", "copies").join(roots, "node")
     tops = grouped.groupBy("root").agg(F.min("first").alias("top"))
@@ -114,7 +118,7 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray
     return centroids
 
 
-def _cells(distinct: DataFrame, cosine: float, shard: int) -> DataFrame:
+def _cells(distinct: DataFrame, cosine: float, shard: int, border: float) -> DataFrame:
     """node, copies, vector with each cell (label, length, cell) it belongs to, whether it is at home there, and the cell's blocks."""
     sized = distinct.select("node", "copies", "vector", "label", F.size("vector").alias("length"))
     groups = sized.groupBy("label", "length").agg(F.count(F.lit(1)).alias("vectors"))
@@ -134,9 +138,9 @@ def _cells(distinct: DataFrame, cosine: float, shard: int) -> DataFrame:
         near = _unit(vectors) @ centroids.T
         home = near.argmax(1)
         apart = np.linalg.norm(centroids[home][:, None] - centroids[None], axis=2)
-        # How far a near-duplicate can be shifted towards another centroid: in many
-        # dimensions hardly ever more than four standard deviations.
-        shift = reach * min(1.0, 4 / math.sqrt(length)) * apart
+        # How far a near-duplicate can be shifted towards another centroid: never more
+        # than its whole distance, and less if differences spread over many dimensions.
+        shift = reach * min(1.0, border / math.sqrt(length)) * apart + 1e-9
         inside = near >= near[np.arange(len(near)), home][:, None] - shift
         return [[h, *(c for c in np.flatnonzero(row).tolist() if c != h)] for h, row in zip(home.tolist(), inside)]
 
@@ -178,7 +182,7 @@ def _graph(cells: DataFrame) -> DataFrame:
     return built.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
 
-def _search(cells: DataFrame, neighbours: DataFrame, cosine: float, beam: int) -> DataFrame:
+def _search(cells: DataFrame, neighbours: DataFrame, cosine: float, beam: int | None) -> DataFrame:
     """For every vector its verified links in one block, and the smallest node of its local group.
 
     A node that was only found, not searched for, has null links.
@@ -197,9 +201,11 @@ def _search(cells: DataFrame, neighbours: DataFrame, cosine: float, beam: int) -
         if not len(points) or not len(queries):
             return pa.table({"node": nodes[:0], "links": copies[:0], "root": nodes[:0]})
         points = points[np.argsort(nodes[points])]
-        query, point = range_search(
-            exact[points].astype(np.float32), _local_edges(table, nodes, points), exact[queries].astype(np.float32), cosine, beam
-        )
+        near, sought = exact[points].astype(np.float32), exact[queries].astype(np.float32)
+        if beam:
+            query, point = range_search(near, _local_edges(table, nodes, points), sought, cosine, beam)
+        else:
+            query, point = full_search(near, sought, cosine)
         cosines = np.concatenate(
             [np.einsum("ij,ij->i", exact[queries[query[i : i + 65536]]], exact[points[point[i : i + 65536]]]) for i in range(0, len(query), 65536)]
             or [np.zeros(0)]

@@ -167,6 +167,16 @@ def range_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, cos
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def full_search(points: np.ndarray, queries: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`range_search`, by comparing every query with every point."""
+    found = []
+    for i in range(0, len(queries), ASKED):
+        # Single precision may fall a little short of the wanted cosine.
+        query, point = np.nonzero(queries[i : i + ASKED] @ points.T >= cosine - 1e-4)
+        found.append((query + i, point))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
 def _range_of(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, cosine: float, beam: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     best, cosines = greedy_search(points, edges, queries, starts, beam)
     query, place = np.nonzero(cosines >= cosine - SLACK)

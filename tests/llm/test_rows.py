@@ -147,6 +147,18 @@ def test_vector_links_equal_brute_force(spark, shard):
     assert {i: r.component_id for i, r in got.items()} == root and all(r.kept == (i == root[i]) for i, r in got.items())
 
 
+def test_uneven_differences_are_found_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RECALL", 1.01)  # no search but the full one is good enough
+    rng = np.random.default_rng(3)
+    spread = 1 / np.arange(1, 257)
+    base = rng.standard_normal((400, 256)) * spread
+    vectors = np.concatenate((base, base + rng.standard_normal(base.shape) * spread * 0.17))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, shard=60).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert [got[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
+
+
 def test_no_vectors_no_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicate_vectors(table).count() == 0
