@@ -7,7 +7,8 @@ reach of a near-duplicate, so shards overlap.  Each shard builds a robust-pruned
 graph, the neighbour lists that a vector got in different shards are united, and
 every vector searches the united graph of its own cell from the medoids,
 expanding everything within the wanted range.  Cosines are verified in double
-precision.  A sample of vectors is compared with all others to audit recall; while
+precision.  Samples of the vectors with and without a link found in either
+direction are compared with all others to audit recall; while
 it is too low, the search is repeated with wider cell borders and a wider beam.
 The last repetition misses nothing: its borders hold every possible
 near-duplicate, and each shard is compared in full.
@@ -40,6 +41,7 @@ from lexigraph.session import stage_table
 SHARD = 8000
 # Vectors from which centroids are fitted, and the most centroids.
 CENTROID_SAMPLE, CENTROIDS = 50_000, 1024
+# Vectors with a link, and as many without, whose links are audited.
 AUDITED = 256
 RECALL = 0.95
 # Border width in standard deviations of evenly spread differences, and beam, of
@@ -69,7 +71,9 @@ def near_duplicate_vectors(
         no_list = F.array().cast("array<long>").alias("neighbours")
         neighbours = stage_table(_graph(cells), "vector-graph") if beam else distinct.select("node", no_list)
         found = stage_table(_search(cells, neighbours, cosine, beam), "vector-links")
-        links = found.where("links is not null").groupBy("node").agg(F.sum("links").alias("links"))
+        # A vector that another one found has a link, even if its own search missed it.
+        linked = F.max(F.col("links").isNull() | (F.col("links") > 0)).alias("linked")
+        links = stage_table(found.groupBy("node").agg(F.coalesce(F.sum("links"), F.lit(0)).alias("links"), linked), "link-counts")
         if not beam or audit_recall(distinct, links, cosine) >= RECALL:
             break
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -250,10 +254,20 @@ def _roots(a: np.ndarray, b: np.ndarray) -> dict[int, int]:
 
 
 def audit_recall(distinct: DataFrame, links: DataFrame, cosine: float, audited: int = AUDITED) -> float:
-    """The part of a vector sample's links that was found, measured against all vectors."""
-    sample = hashed_sample(distinct.select("node", "label", "vector"), "node", audited).toArrow()
-    if not sample.num_rows:
+    """The part of its links that a vector with any has found on average, measured against all vectors.
+
+    ``links`` has node, links and linked: whether a link of the vector is known
+    from either side.  Both kinds are sampled, so the audit sees vectors with
+    links however rare they are; each counts for as many as it stands for.
+    """
+    found, weights = {}, {}
+    for kind in (links.where("linked"), links.where("not linked")):
+        chosen = hashed_sample(kind, "node", audited).collect()
+        found |= {r.node: r.links for r in chosen}
+        weights |= dict.fromkeys((r.node for r in chosen), kind.count() / max(1, len(chosen)))
+    if not found:
         return 1.0
+    sample = distinct.where(F.col("node").isin(list(found))).select("node", "label", "vector").toArrow()
     nodes, labels = sample.column("node").to_pylist(), sample.column("label").to_pylist()
     vectors = sample.column("vector").to_pylist()
 
@@ -269,6 +283,6 @@ def audit_recall(distinct: DataFrame, links: DataFrame, cosine: float, audited:
                     yield pa.RecordBatch.from_pydict({"node": [node], "actual": [actual]})
 
     compared = distinct.select("node", "label", "vector", "copies").mapInArrow(compare, "node long, actual long")
-    totals = compared.groupBy("node").agg(F.sum("actual").alias("actual")).where("actual > 0").join(links, "node", "left")
-    actual, found = totals.agg(F.sum("actual"), F.sum(F.least(F.coalesce("links", F.lit(0)), "actual"))).first()
-    return found / actual if actual else 1.0
+    actual = {r.node: r.actual for r in compared.groupBy("node").agg(F.sum("actual").alias("actual")).where("actual > 0").collect()}
+    total = sum(weights[n] for n in actual)
+    return sum(weights[n] * min(found[n], a) / a for n, a in actual.items()) / total if actual else 1.0

@@ -159,6 +159,19 @@ def test_uneven_differences_are_found_across_cells(spark, monkeypatch):
     assert [got[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
 
 
+def test_audit_sees_rare_links_beside_a_dense_group(spark):
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((1000, 32))
+    dense = base[0] + rng.standard_normal((40, 32)) * 0.01
+    # 40 vectors that all found each other, and 20 pairs of which only one side found the other.
+    vectors = np.concatenate((dense, base[1:], base[1:21] * [1.01] + 0.001))
+    rows = [(i, v.tolist(), 0, 1) for i, v in enumerate(vectors)]
+    distinct = spark.createDataFrame(rows, "node long, vector array<double>, label int, copies long")
+    counts = [(i, 39 if i < 40 else int(i >= len(vectors) - 20), i < 60 or i >= len(vectors) - 20) for i in range(len(vectors))]
+    links = spark.createDataFrame(counts, "node long, links long, linked boolean")
+    assert embedding_dedup.audit_recall(distinct, links, 0.98) == pytest.approx(60 / 80)
+
+
 def test_no_vectors_no_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicate_vectors(table).count() == 0
