@@ -21,6 +21,7 @@ to no bytes; texts of any length are scanned in blocks.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import sys
 import unicodedata
@@ -34,7 +35,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENS = StructType([StructField(name, ArrayType(IntegerType())) for name in ("ids", "offsets")])
@@ -242,8 +243,18 @@ class Vocabulary:
         self.places = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.merges = Merges(ranks)
+        self.written: np.ndarray | None = None
         self.forget()
 
+    def decimals(self) -> np.ndarray:
+        """The decimal form of every id."""
+        if self.written is None:
+            self.written = np.array([b"%d" % i for i in range(len(self.lengths))], object)
+        return self.written
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self.bytes[_spread(self.places[ids], self.lengths[ids])].tobytes()
+
     def forget(self) -> None:
         # The number of each known piece, and where its ids begin and end.
         self.pieces: dict[str, int] = {}
@@ -305,28 +316,65 @@ def vocabulary(path: str) -> Vocabulary:
 def encode(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the text replaced by ``tokens``: its ids and the byte where each one starts.
 
-    A column that was called ``tokens`` before is replaced as well.  Results
-    leave a task in small batches, as tokens take more room than their text.
+    Another column called ``tokens`` is refused.  Results leave a task in
+    small batches, as tokens take more room than their text.
+    """
+
+    def tokens(words: Vocabulary, texts: list[str]) -> list[pa.Array]:
+        ids, ends = words.encode(texts)
+        begins = np.concatenate(([0], np.cumsum(words.lengths[ids])))
+        offsets = (begins[:-1] - np.repeat(begins[ends[:-1]], np.diff(ends))).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (ids, offsets)]
+        return [pa.StructArray.from_arrays(lists, ["ids", "offsets"])]
+
+    return _with_columns(docs, path, text_col, [StructField("tokens", TOKENS)], tokens)
+
+
+def round_trip(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the text replaced by n_tokens, ids_sha256 and decoded_sha256.
+
+    Each text is encoded, decoded and hashed where it lies, so no tokens leave
+    the task.  The digests are of the decimal ids joined by spaces and of the
+    decoded bytes.
     """
-    others = [c for c in docs.columns if c not in (text_col, "tokens")]
-    fields = [docs.schema[c] for c in others]
-    schema = StructType([*fields, StructField("tokens", TOKENS)])
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(words: Vocabulary, texts: list[str]) -> list[pa.Array]:
+        ids, ends = words.encode(texts)
+        decimal, counts, spans = words.decimals(), np.diff(ends), zip(ends[:-1].tolist(), ends[1:].tolist())
+        hashes = [[], []]
+        for a, b in spans:
+            own = ids[a:b]
+            hashes[0].append(hashlib.sha256(b" ".join(decimal[own].tolist())).hexdigest())
+            hashes[1].append(hashlib.sha256(words.decode(own)).hexdigest())
+        return [pa.array(counts, pa.int64()), *[pa.array(h, pa.string()) for h in hashes]]
+
+    fields = [StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())]
+    return _with_columns(docs, path, text_col, fields, digests)
+
+
+def _with_columns(
+    docs: DataFrame, path: str, text_col: str, fields: list[StructField], make: Callable[[Vocabulary, list[str]], list[pa.Array]]
+) -> DataFrame:
+    """``docs`` with the text replaced by what ``make`` returns for a group of texts.
+
+    Equal texts of a group are encoded once.
+    """
+    others, new = [c for c in docs.columns if c != text_col], [f.name for f in fields]
+    if clash := sorted(set(new) & set(others)):
+        raise ValueError(f"columns already exist: {', '.join(clash)}")
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
         for batch in batches:
             lengths, at = pc.utf8_length(batch.column(len(others))).fill_null(0).to_numpy(zero_copy_only=False), 0
             for count in _group_sizes(lengths):
-                part = batch.slice(at, count)
-                ids, ends = words.encode(["" if t is None else t for t in part.column(len(others)).to_pylist()])
-                begins = np.concatenate(([0], np.cumsum(words.lengths[ids])))
-                offsets = (begins[:-1] - np.repeat(begins[ends[:-1]], np.diff(ends))).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x)) for x in (ids, offsets)]
-                found = pa.StructArray.from_arrays(lists, ["ids", "offsets"])
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], found], [*others, "tokens"])
-                at += count
-
-    return docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_col).alias("text")).mapInArrow(tokens, schema)
+                part, at = batch.slice(at, count), at + count
+                texts = part.column(len(others)).fill_null("").dictionary_encode()
+                made = make(words, texts.dictionary.to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], *[m.take(texts.indices) for m in made]], [*others, *new])
+
+    schema = StructType([*[docs.schema[c] for c in others], *fields])
+    return docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_col).alias("text")).mapInArrow(added, schema)
 
 
 def decoder(path: str) -> Callable[[Column], Column]:

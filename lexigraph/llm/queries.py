@@ -35,14 +35,8 @@ def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded and decoded again, as digests."""
-    path = _tokenizer_file(bpe.RANK_FILE)
-    encoded = bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    return encoded.select(
-        "doc_id",
-        F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoder(path)(F.col("tokens")), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, _tokenizer_file(bpe.RANK_FILE))
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +77,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _remainder(F.col("doc_id"), 5) == 0)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    network = toxicity.train(docs.where("not held_out").select("doc_id", "text").join(labels, "doc_id"))
+    network = toxicity.train(docs.where("not held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.scorer(spark, network)(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

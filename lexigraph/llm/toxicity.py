@@ -8,8 +8,10 @@ All overlapping windows of a text are scored; the highest score, calibrated on
 the training texts, is the text's.
 
 The network is trained in numpy on a bounded sample of labelled texts: at most
-``PER_LABEL`` of each label, chosen by a hash of the text, none longer than
-``LONGEST_TEXT`` characters.  Scoring has no such limits.
+``PER_LABEL`` of each label, chosen by a hash of the text, equal texts once.  A
+text of more than ``LONGEST_TEXT`` characters gives evenly spaced passages if its
+label is 0; with label 1 it is left out, as nothing tells which passage earned the
+label.  Scoring reads every text whole.
 
 Defined cases: a text that is null or has no words scores 0; labels other than
 0 and 1, null included, are not learned from; with only one label to learn
@@ -24,15 +26,19 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigraph.llm.words import words_of
+from lexigraph.session import stage_table
 
 PER_LABEL = 1500
 LONGEST_TEXT = 30_000
+# Passages read from a longer text.
+PASSAGES = 10
 # Words in a window, and words from one window's start to the next.
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 32, 16
 STATES, DIMENSIONS = 8, 12
 KNOWN_WORDS, TRIGRAMS = 20_000, 1 << 12
 WINDOWS_PER_TEXT, BATCH, EPOCHS, RATE = 12, 256, 4, 0.01
@@ -145,18 +151,14 @@ def score_windows(gates: np.ndarray, words: np.ndarray, spans: np.ndarray, w: di
     return np.concatenate(scores)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", seed: int = 0) -> Network | None:
-    """Learn from rows of (text, label); None if only one label occurs."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    short = rows.where(F.length("text") <= LONGEST_TEXT)
-    totals = {r.label: r.n for r in short.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+def train(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", seed: int = 0
+) -> Network | None:
+    """Learn from the documents that ``labels`` marks; None if only one label occurs."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample, totals = _sample(texts, labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")))
     if len(totals) < 2:
         return None
-    # Thinned by hash first, so that the exact cut sees about as few rows however many there are.
-    rate = F.when(F.col("label") == 1, min(1.0, 2 * PER_LABEL / totals[1])).otherwise(min(1.0, 2 * PER_LABEL / totals[0]))
-    drawn = short.withColumn("h", F.xxhash64("text")).where(F.pmod("h", F.lit(1 << 20)) < rate * (1 << 20))
-    cut = drawn.withColumn("k", F.row_number().over(Window.partitionBy("label").orderBy("h", "text"))).where(F.col("k") <= PER_LABEL)
-    sample = cut.orderBy("label", "k").select("text", "label").toArrow()
     # Words become numbers, so that a text takes little room while the network learns.
     numbers: dict[str, int] = {}
     texts = [
@@ -179,6 +181,30 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     return network
 
 
+def _sample(texts: DataFrame, labels: DataFrame) -> tuple[pa.Table | None, dict[int, int]]:
+    """(text, label) rows to learn from, and how many different texts each label has.
+
+    The draw sees ids, hashes and labels only; texts are read again for the few
+    rows drawn, whose ids are sent to every task.
+    """
+    hashed = texts.select("id", F.xxhash64("text").alias("h"), (F.length("text") > LONGEST_TEXT).alias("long"))
+    marked = hashed.join(labels.where("label in (0, 1)"), "id").where("label = 0 or not long")
+    distinct = stage_table(marked.groupBy("label", "h").agg(F.min("id").alias("id")), "labelled-texts")
+    totals = {r.label: r.n for r in distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(totals) < 2:
+        return None, totals
+    # Thinned by hash first, so that the exact cut sees about as few rows however many there are.
+    rate = F.when(F.col("label") == 1, min(1.0, 2 * PER_LABEL / totals[1])).otherwise(min(1.0, 2 * PER_LABEL / totals[0]))
+    thinned = distinct.where(F.pmod("h", F.lit(1 << 20)) < rate * (1 << 20))
+    order = Window.partitionBy("label").orderBy("h")
+    drawn = stage_table(thinned.withColumn("k", F.row_number().over(order)).where(F.col("k") <= PER_LABEL), "drawn-texts")
+    part = F.floor(F.length("text") / PASSAGES).cast("int")
+    passages = [F.substring("text", i * part + 1, F.lit(LONGEST_TEXT // PASSAGES)) for i in range(PASSAGES)]
+    short = F.when(F.length("text") > LONGEST_TEXT, F.concat_ws(" ", *passages)).otherwise(F.col("text"))
+    found = texts.withColumn("h", F.xxhash64("text")).join(F.broadcast(drawn), ["id", "h"])
+    return found.select("label", "k", short.alias("text")).dropDuplicates(["label", "k"]).orderBy("label", "k").toArrow(), totals
+
+
 def _spans(lengths: list[int]) -> list[np.ndarray]:
     """The windows of texts that follow one another, by begin and end among all their words."""
     begins = np.cumsum([0, *lengths[:-1]])

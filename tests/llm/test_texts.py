@@ -1,6 +1,7 @@
 """Operators that read texts row by row: tokens, languages, toxicity."""
 
 import base64
+import hashlib
 import os
 import random
 
@@ -103,14 +104,15 @@ def test_long_words_spoil_no_language(spark):
 def test_toxicity_on_held_out_texts(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet").drop("quality"), "doc_id")
     english = rows.where("lang = 'en'")
-    network = toxicity.train(english.where("doc_id % 5 != 0"))
+    labels = english.select("doc_id", "toxic")
+    network = toxicity.train(english.where("doc_id % 5 != 0"), labels)
     score = toxicity.scorer(spark, network)
     found = english.where("doc_id % 5 = 0").select("toxic", score(F.col("text")).alias("score")).collect()
     ranks = [(a.score > b.score) for a in found if a.toxic for b in found if not b.toxic]
     assert sum(ranks) >= 0.9 * len(ranks)
     odd = spark.createDataFrame([(None,), ("",), ("--",), ("good day " * 30_000,)], "text string").select(score(F.col("text")).alias("s"))
     assert [r.s for r in odd.collect()][:3] == [0.0, 0.0, 0.0] and all(0 <= r.s <= 1 for r in odd.collect())
-    assert toxicity.train(english.where("toxic = 0")) is None
+    assert toxicity.train(english, labels.where("toxic = 0")) is None
 
 
 def test_gradients_match_differences():
@@ -127,3 +129,16 @@ def test_gradients_match_differences():
         down[place] -= 1e-6
         slope = ((toxicity.read(up, mask, w) - toxicity.read(down, mask, w)) * pull).sum() / 2e-6
         assert slope == pytest.approx(to_gates[place], abs=1e-7)
+
+
+def test_round_trip_digests(spark, rank_file, reference):
+    # Made-up texts, one of them twice.
+    texts = ["It's 12 o'clock\n\n  now", None, "", "Ünï 中文 😀", "It's 12 o'clock\n\n  now", "a" * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in bpe.round_trip(rows, rank_file).collect():
+        ids = reference.encode_ordinary(texts[r.doc_id] or "")
+        assert r.n_tokens == len(ids)
+        assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
+    with pytest.raises(ValueError):
+        bpe.encode(rows.withColumn("tokens", F.lit(1)), rank_file)
