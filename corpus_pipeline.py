@@ -19,7 +19,7 @@ from lexigraph.session import read_table, stage_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    network = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = toxicity.train(docs, labels)
     return docs.where(toxicity.scorer(spark, network)(F.col("text")) < 0.5)
 
 
