@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import bpe, exact_dedup, language, line_dedup, mixing, simhash, toxicity, url_filter, warc
+from lexigraph.llm import bpe, decontamination, exact_dedup, language, line_dedup, mixing, simhash, toxicity, url_filter, warc, whitening
 from lexigraph.llm.embedding_dedup import near_duplicate_vectors
 from lexigraph.session import read_table, scratch_path
 
@@ -95,3 +95,20 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     judged = urls.withColumn("judged", url_filter.url_judge(spark, URL_RULES)(F.col("host"), F.col("path")))
     return judged.select("page_id", "host", "path", "judged.rule", "judged.verdict")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the benchmark items that occur in them."""
+    found = decontamination.contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
