@@ -22,7 +22,7 @@ DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z
 
 # White space removed around lexicon entries: ASCII white space and the
 # ideographic space U+3000.
-LEXICON_TRIM_PATTERN = r"^[\s\x{3000}]+|[\s\x{3000}]+$"
+LEXICON_TRIM_PATTERN = r"^[\s\x{3000}]+|[\s\x{3000}]+\z"
 
 # A whole adjacency line that parses: a node field, then a decimal rank
 # field, then anything after a delimiter.  One match per line, so a filter on

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import clustering, similarity, sketches, tfidf
+from lexigraph.operators import clustering, newwords, similarity, sketches, tfidf
+from lexigraph.operators.bestpath import best_path_terms as best_path
 from lexigraph.operators.segment import Lexicon, segment_with_lexicon
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import corpus as corpus_src
@@ -146,3 +147,14 @@ def term_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     docs = corpus_src.corpus_documents(corpus_lines(spark, tables))
     terms = segment_with_lexicon(docs, read_table(spark, tables, "lexicon"), keep=("file_name", "line_no", "doc_id"))
     return tfidf.cooccurrences(terms, ("file_name", "line_no"))
+
+
+def new_word_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequent Han strings that the lexicon lacks, with cohesion and neighbour entropies."""
+    return newwords.new_word_candidates(documents(spark, tables), read_table(spark, tables, "lexicon"))
+
+
+def best_path_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Terms cut with the general and the domain dictionary, overlaps settled by the whole text."""
+    words = read_table(spark, tables, "lexicon").select("word", "kind").union(read_table(spark, tables, "user_words").select("word", "kind"))
+    return best_path(documents(spark, tables), words, keep=("file_name", "line_no", "doc_id"))
