@@ -37,6 +37,8 @@ from lexigraph.session import scratch_path, shuffle_partitions, stage_table
 LINKS_PER_SALT = 10_000
 # Updates that run as one job.
 BLOCK = 8
+# Relative change of a sum that rounding alone may cause.
+NOISE = 1e-12
 
 
 class RankIteration:
@@ -68,11 +70,12 @@ class RankIteration:
             self.constant = (1.0 - damping) * teleport
         self._table = f"lexigraph_edges_{uuid.uuid4().hex}"
         self.edges = self._write_edges()
-        self.base = stage_table(
-            self.edges.groupBy(F.col("dst").alias("id")).agg(
-                (F.lit(self.constant) * F.sum("w")).alias("inflow"), F.max("dst_salts").alias("salts")
-            ),
-            "teleport-inflow",
+        self.base = stage_table(self._teleport_inflow(), "teleport-inflow")
+
+    def _teleport_inflow(self) -> DataFrame:
+        """Inflow from ranks that hold their teleport term only."""
+        return self.edges.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(self.constant) * F.sum("w")).alias("inflow"), F.max("dst_salts").alias("salts")
         )
 
     def _write_edges(self) -> DataFrame:
@@ -127,11 +130,17 @@ class RankIteration:
         return stage_table(inflow, "inflow")
 
     def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """change: how far one update moved each node that receives links."""
+        """change: how far one update moved each node that receives links.
+
+        Sums of doubles differ in their last digits with the order of their
+        terms, which on a hub may be more than any fixed limit, so changes
+        below ``NOISE`` of a node's own inflow count as none.
+        """
         old = before.select("id", F.col("inflow").alias("old"))
-        return after.join(old, "id", "full").select(
-            (F.lit(self.damping) * F.abs(F.coalesce("inflow", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))).alias("change")
-        )
+        new, old_inflow = F.coalesce("inflow", F.lit(0.0)), F.coalesce("old", F.lit(0.0))
+        moved = F.abs(new - old_inflow)
+        seen = F.when(moved > NOISE * F.greatest(F.abs(new), F.abs(old_inflow)), moved).otherwise(0.0)
+        return after.join(old, "id", "full").select((F.lit(self.damping) * seen).alias("change"))
 
     def run_steps(self, steps: int) -> DataFrame:
         """id, rank after exactly ``steps`` updates, the first from the lines."""

@@ -12,7 +12,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as graph_ops
+from lexigraph.operators.hubs import hubs_and_authorities as hub_scores
 from lexigraph.operators.iterate import RankIteration
+from lexigraph.operators.reach import strongly_connected
+from lexigraph.operators.seeded import SeededRanks
+from lexigraph.operators.triangles import page_triangles as triangle_counts
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources import adjacency
 from lexigraph.sources.tables import write_table
@@ -108,3 +112,27 @@ def top_ranked_pages(spark: SparkSession, tables: str, k: int = 100) -> DataFram
     return top.join(indeg, "id").select(
         F.row_number().over(w).cast("int").alias("rank_pos"), "id", "rank", "in_degree"
     )
+
+
+def pagerank_personalized(spark: SparkSession, tables: str) -> DataFrame:
+    """id, is_seed, rank of every node, with all teleport going to the seed pages."""
+    seeds = read_table(spark, tables, "seed_pages").select(F.col("page").alias("id"))
+    return SeededRanks(lines(spark, tables), seeds).fixed_point()
+
+
+def saved_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid lines of the graph that an earlier rank run saved."""
+    return adjacency.graph_lines(read_table(spark, tables, "saved_graph"))
+
+
+def strongly_connected_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of pages that all reach one another, and where each lies around the largest."""
+    return strongly_connected(lines(spark, tables))
+
+
+def hubs_and_authorities(spark: SparkSession, tables: str) -> DataFrame:
+    return hub_scores(lines(spark, tables))
+
+
+def page_triangles(spark: SparkSession, tables: str) -> DataFrame:
+    return triangle_counts(saved_lines(spark, tables))

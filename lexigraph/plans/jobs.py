@@ -15,12 +15,13 @@ from lexigraph.operators import graph as graph_ops
 from lexigraph.operators import stagestats, tfidf, words
 from lexigraph.operators.iterate import RankIteration
 from lexigraph.operators.ordering import with_global_position
+from lexigraph.operators.refresh import RankRefresh, changed_lines, newest_changes
 from lexigraph.operators.segment import segment_with_lexicon
 from lexigraph.operators.storage import file_inventory, merge_plan
 from lexigraph.plans import corpus as corpus_plan
 from lexigraph.plans import graph as graph_plan
 from lexigraph.plans import text as text_plan
-from lexigraph.session import read_table, scratch_path
+from lexigraph.session import read_table, scratch_path, stage_table
 from lexigraph.sources import adjacency
 from lexigraph.sources import corpus as corpus_src
 from lexigraph.sources import stage as stage_src
@@ -252,8 +253,8 @@ def graph_text(df: DataFrame) -> DataFrame:
     return df.withColumn("line", F.concat("id", F.lit("\t"), F.col("rank").cast("string"), links_text))
 
 
-def _quarantine_rank_lines(spark: SparkSession, tables: str, output: str) -> DataFrame:
-    parsed = adjacency.parse_rank_lines(graph_plan.rank_lines(spark, tables))
+def _quarantine_rank_lines(lines: DataFrame, output: str) -> DataFrame:
+    parsed = adjacency.parse_rank_lines(lines)
     write_table(parsed.filter(~F.col("is_valid")).select("file_name", "line_no", "value", "reason"), output + "_quarantine")
     return parsed.filter("is_valid").select("file_name", "line_no", "id", "rank", "links")
 
@@ -274,7 +275,7 @@ def pagerank_step_job(spark: SparkSession, tables: str, output: str | None = Non
     """Quarantine bad lines, apply one update, write ``id<TAB>rank links``; fail if output exists."""
     output = output or scratch_path(spark, "pagerank")
     refuse_existing(spark, output)
-    lines = _quarantine_rank_lines(spark, tables, output)
+    lines = _quarantine_rank_lines(graph_plan.rank_lines(spark, tables), output)
     step = graph_text(graph_ops.pagerank_step(lines))
     write_text(step.select(F.col("line").alias("value")), output)
     return read_graph_lines(spark, output)
@@ -287,7 +288,7 @@ def pagerank_iterate_job(spark: SparkSession, tables: str, output: str | None =
     """
     output = output or scratch_path(spark, "pagerank-fixed")
     refuse_existing(spark, output)
-    lines = _quarantine_rank_lines(spark, tables, output)
+    lines = _quarantine_rank_lines(graph_plan.rank_lines(spark, tables), output)
     it = RankIteration(lines)
     ranks, steps = it.converge()
     write_text(graph_text(it.with_links(ranks)).select(F.col("line").alias("value")), output)
@@ -295,6 +296,21 @@ def pagerank_iterate_job(spark: SparkSession, tables: str, output: str | None =
     return read_graph_lines(spark, output).select("id", "rank", "links")
 
 
+def rank_refresh_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Apply link changes to a saved graph, correct its ranks and write its lines anew.
+
+    Returns id, rank, old_rank (the highest on the page's saved lines).
+    """
+    output = output or scratch_path(spark, "refreshed-ranks")
+    refuse_existing(spark, output)
+    saved = _quarantine_rank_lines(read_table(spark, tables, "saved_graph"), output)
+    old = saved.groupBy("id").agg(F.max("rank").alias("old_rank"))
+    refresh = RankRefresh(changed_lines(saved, newest_changes(read_table(spark, tables, "graph_changes"))), old)
+    ranks = stage_table(refresh.refreshed(), "refreshed-ranks")
+    write_text(graph_text(refresh.with_links(ranks.select("id", "rank"))).select(F.col("line").alias("value")), output)
+    return ranks.select("id", "rank", "old_rank")
+
+
 # -- storage -----------------------------------------------------------------
 
 
