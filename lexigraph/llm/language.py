@@ -239,11 +239,10 @@ class Scorer:
 def identifier(docs: DataFrame, languages: list[str], model: np.ndarray, path: str) -> Callable[[Column], Column]:
     """A function from a text column to (lang, score) under a learned model."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scorers: list[Scorer] = []
 
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = scorers[0] if scorers else Scorer(shared.value, path)
+        scorer = Scorer(shared.value, path)
         for texts in batches:
             langs, scores = [], []
             for i in range(0, len(texts), 256):

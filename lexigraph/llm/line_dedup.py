@@ -7,11 +7,11 @@ stays.  A site has few such lines, at most a page's average number of lines
 divided by the ratio, so they travel as one short list per site and each page
 is cleaned where it lies; pages are never taken apart and put together again.
 
-Defined cases: a line counts once per page; blank lines are kept and never
-counted; a line on fewer than ``min_pages`` pages of a site stays, so small
-sites keep their texts; pages without a site keep all lines; a null text gives
-an empty one; repeated page rows are pages of their own; an empty table gives
-an empty result.  Everything runs on built-in functions.
+Defined cases: a line counts once per page; lines of ASCII white space only are
+kept and never counted; a line stays unless two pages with different texts have
+it, so copies of a page keep their text; pages without a site keep all lines; a
+null text gives an empty one; repeated page rows are pages of their own; an
+empty table gives an empty result.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexigraph.session import stage_table
 
 MAX_RATIO = 0.2
-MIN_PAGES = 5
+WHITE = " \t\n\x0b\f\r"
 
 
 def html_lines(html: Column) -> Column:
@@ -36,7 +36,6 @@ def drop_boilerplate_lines(
     host: Column,
     text: Column,
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """One row per page: id, host, text without boilerplate, n_lines and n_dropped (blank lines not counted)."""
     rows = stage_table(
@@ -45,10 +44,12 @@ def drop_boilerplate_lines(
     lines = F.split("text", "\n", -1)
     sited = rows.where("host != ''")
     digests = F.array_distinct(F.transform(F.filter(lines, _filled), _digest))
-    on_pages = sited.select("host", F.explode(digests).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    by_line = sited.select("host", F.xxhash64("text").alias("page"), F.explode(digests).alias("line")).groupBy("host", "line")
+    # Copies of one page say nothing about its lines.
+    on_pages = by_line.agg(F.count(F.lit(1)).alias("n"), (F.min("page") != F.max("page")).alias("shared"))
     totals = sited.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     boilerplate = (
-        on_pages.where(F.col("n") >= min_pages)
+        on_pages.where("shared")
         .join(totals, "host")
         .where(F.col("n") > F.col("pages") * max_ratio)
         .groupBy("host")
@@ -67,8 +68,8 @@ def drop_boilerplate_lines(
 
 
 def _filled(line: Column) -> Column:
-    return F.trim(line) != ""
+    return F.trim(line, F.lit(WHITE)) != ""
 
 
 def _digest(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.trim(line, F.lit(WHITE)))

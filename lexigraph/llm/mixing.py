@@ -148,7 +148,8 @@ def _plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_epochs
     so_far = source.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     joined = joined.withColumn("pass", F.lit(0)).withColumn("left", F.col("rest"))
     for number in range(1, PASSES + 1):
-        fits = (F.col("pass") == 0) & (F.col("size") <= F.col("left"))
+        # Slots without words fill no gap; taking them again would only repeat empty documents.
+        fits = (F.col("pass") == 0) & (F.col("size") <= F.col("left")) & (F.col("left" if number == 1 else "size") > 0)
         # The first pass stops at the first slot that does not fit, so that it is a range of slots.
         counted = F.col("size") if number == 1 else F.when(fits, F.col("size")).otherwise(0)
         joined = joined.withColumn("reached", F.sum(counted).over(so_far))

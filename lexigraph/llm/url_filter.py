@@ -65,8 +65,9 @@ class RuleIndex:
         size = count * ENTRY.itemsize
         self.entries, self.texts = file[:size].view(ENTRY), file[size:]
         self.digests = self.entries["digest"]
-        # A host has to end where a rule's does, so only the rules' path lengths are tried.
+        # A rule fits where its host ends and its path begins, so only lengths that rules have are tried.
         self.path_lengths = np.unique(self.entries["length"] - self.entries["host"]).tolist()
+        self.host_lengths = np.unique(self.entries["host"]).tolist()
 
     def text(self, entry: np.void) -> bytes:
         return self.texts[int(entry["place"]) : int(entry["place"] + entry["length"])].tobytes()
@@ -76,7 +77,8 @@ class RuleIndex:
         keys, owners, host_lengths = [], [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
             host, path = (host or "").encode("utf-8"), (path or "").encode("utf-8")
-            starts = [0] + [at + 1 for at, c in enumerate(host) if c == 0x2E]
+            ends = [len(host) - n for n in self.host_lengths if n <= len(host)]
+            starts = [at for at in ends if at == 0 or host[at - 1] == 0x2E]
             lengths = [n for n in self.path_lengths if n <= len(path)]
             for start in starts:
                 keys += [host[start:] + path[:n] for n in lengths]

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -175,3 +176,36 @@ def test_audit_sees_rare_links_beside_a_dense_group(spark):
 def test_no_vectors_no_rows(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicate_vectors(table).count() == 0
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = np.random.default_rng(5)
+    pool = ["menu", " menu ", "footer\r", "\t", "", " ", *[f"line {i}" for i in range(40)]]
+    rows = [(i, f"h{i % 7 % 5}", "\n".join(rng.choice(pool, 6, p=[0.1, 0.05, 0.1, 0.05, 0.05, 0.05, *[0.015] * 40]))) for i in range(60)]
+    rows += [(100, "twin", "one\ntwo"), (101, "twin", "one\ntwo"), (102, None, "menu"), (103, "h1", None)]
+    white = " \t\n\v\f\r"
+    got = line_dedup.drop_boilerplate_lines(spark.createDataFrame(rows, "page_id long, host string, text string"), "page_id", F.col("host"), F.col("text"))
+    texts = {r.id: r.text for r in got.collect()}
+    for i, host, text in rows:
+        site = [t or "" for _, h, t in rows if h == host]
+        kept = []
+        for line in (text or "").split("\n"):
+            on = [t for t in site if line.strip(white) in {x.strip(white) for x in t.split("\n")}]
+            if not (host and line.strip(white) and len(set(on)) > 1 and len(on) > 0.2 * len(site)):
+                kept.append(line)
+        assert texts[i] == "\n".join(kept), i
+
+
+def test_empty_documents_are_not_repeated_beyond_the_limit(spark):
+    rows = [(i, "w " * (i % 5), "s") for i in range(400)] + [(400 + i, "w " * 50, "t") for i in range(400)]
+    got = mixing.mix(documents(spark, rows), weights=(1.0, 3.0)).collect()
+    assert max(r.copies for r in got) <= 2 and any(r.size == 0 for r in got)
+
+
+def test_hosts_of_many_labels(spark):
+    index, count = url_filter.index_bytes([("a.com", "/x", "block"), ("com", "", "allow")])
+    with tempfile.NamedTemporaryFile() as file:
+        file.write(index)
+        file.flush()
+        rules = url_filter.RuleIndex(file.name, count)
+        assert rules.decide(["b." * 20_000 + "a.com", "ba.com", "m"], ["/x/y", "/x", ""]) == (["a.com/x", "com", None], ["block", "allow", "allow"])

@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from lexigraph.llm import bpe, language, toxicity
+from lexigraph.llm.words import words_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -142,3 +143,7 @@ def test_round_trip_digests(spark, rank_file, reference):
         assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
     with pytest.raises(ValueError):
         bpe.encode(rows.withColumn("tokens", F.lit(1)), rank_file)
+
+
+def test_words_hold_letters_only():
+    assert words_of("Ab½ ² x²y ① Ⅷ été 中文 a1b") == ["ab", "x", "y", "été", "中文", "a", "b"]
