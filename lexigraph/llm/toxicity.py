@@ -46,6 +46,8 @@ WINDOWS_PER_TEXT, BATCH, EPOCHS, RATE = 12, 256, 4, 0.01
 STEPS = 200
 # Words remembered by a Python process, and windows scored at a time.
 CACHED, SCORED = 250_000, 2048
+# Characters of text that are split into words at a time.
+CHARACTERS = 1 << 19
 
 
 @dataclass
@@ -339,11 +341,12 @@ def scorer(spark: SparkSession, network: Network | None) -> Callable[[Column], C
         model = Scorer(network) if network else None
         for texts in batches:
             scores = np.zeros(len(texts))
-            for i in range(0, len(texts) if model else 0, 512):
-                some = [words_of(t or "") for t in texts.iloc[i : i + 512]]
-                filled = [k for k, words in enumerate(some) if words]
-                odds = network.slope * model.highest([some[k] for k in filled]) + network.offset
-                scores[[i + k for k in filled]] = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+            # A word takes far more room than its letters, so few texts are split at a time.
+            ends = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // CHARACTERS
+            for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1) if model else ():
+                words = {k: w for k in some.tolist() if (w := words_of(texts.iat[k] or ""))}
+                odds = network.slope * model.highest(list(words.values())) + network.offset
+                scores[list(words)] = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pd.Series(scores)
 
     return score
