@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import clustering, newwords, similarity, sketches, tfidf
+from lexigraph.operators import clustering, newwords, similarity, sketches, tfidf, topics
 from lexigraph.operators.bestpath import best_path_terms as best_path
 from lexigraph.operators.segment import Lexicon, segment_with_lexicon
 from lexigraph.session import read_table, scratch_path
@@ -158,3 +158,10 @@ def best_path_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Terms cut with the general and the domain dictionary, overlaps settled by the whole text."""
     words = read_table(spark, tables, "lexicon").select("word", "kind").union(read_table(spark, tables, "user_words").select("word", "kind"))
     return best_path(documents(spark, tables), words, keep=("file_name", "line_no", "doc_id"))
+
+
+def latent_topics(spark: SparkSession, tables: str, documents_path: str | None = None) -> DataFrame:
+    """Topics as weighted terms; each document's weight in each topic is written as a second table."""
+    found, shares = topics.latent_topics(_scores(spark, tables))
+    write_table(shares, documents_path or scratch_path(spark, "document-topics"))
+    return found
