@@ -199,11 +199,16 @@ def tfidf_stage_two_job(spark: SparkSession, tables: str, output: str | None = N
     output = output or scratch_path(spark, "stage2")
     stage_lines = read_table(spark, tables, "stage_lines")
     df = stagestats.saved_df(stagestats.saved_tf(saved_term_lines(stage_lines)))
+    return _save_document_frequencies(df, output)
+
+
+def _save_document_frequencies(df: DataFrame, output: str) -> DataFrame:
+    """Write (dir, term, df) as ``term<TAB>df`` lines in a folder per dir, replacing earlier output, and read them back."""
     ordered = df.repartitionByRange(F.col("dir"), F.col("term")).sortWithinPartitions("dir", "term")
     ordered.select("dir", F.concat("term", F.lit("\t"), F.col("df").cast("string")).alias("value")).write.mode(
         "overwrite"
     ).partitionBy("dir").text(output)
-    back = spark.read.schema("value string, dir string").option("lineSep", "\n").text(output).select(
+    back = df.sparkSession.read.schema("value string, dir string").option("lineSep", "\n").text(output).select(
         "dir",
         F.regexp_extract("value", KV_LINE, 1).alias("term"),
         F.regexp_extract("value", KV_LINE, 2).cast("bigint").alias("df"),
@@ -216,14 +221,33 @@ def tfidf_stage_three_job(spark: SparkSession, tables: str, output: str | None =
     output = output or scratch_path(spark, "stage3")
     parsed = stage_src.parse_stage_lines(read_table(spark, tables, "stage_lines"))
     stats = stagestats.term_stats_join(parsed)
+    return _save_scored_lines(stats, output)
+
+
+def _save_scored_lines(stats: DataFrame, output: str) -> DataFrame:
+    """Write ``doc_id<TAB>entries`` lines in a folder per dir, replacing earlier output, and read them back."""
     lines = stagestats.saved_lines(stats).select(
         "dir", "doc_id", F.concat("doc_id", F.lit("\t"), "line").alias("line")
     )
     lines.select("dir", F.col("line").alias("value")).write.mode("overwrite").partitionBy("dir").text(output)
-    back = spark.read.schema("value string, dir string").option("lineSep", "\n").text(output)
+    back = stats.sparkSession.read.schema("value string, dir string").option("lineSep", "\n").text(output)
     return back.select("dir", F.substring_index("value", "\t", 1).alias("doc_id"), F.col("value").alias("line"))
 
 
+def tfidf_saved_folder_job(spark: SparkSession, saved: str, output: str) -> DataFrame:
+    """Stages two and three over the first-stage folders under ``saved``, each a corpus of its own.
+
+    Document frequencies go to ``<output>/df``, where stage three reads them, and
+    scored lines to ``<output>/scored``.  Returns dir, doc_id, line.
+    """
+    lines = stage_src.read_saved_folders(spark, saved).withColumn("line_no", F.lit(None).cast("long"))
+    tf = stage_table(stagestats.saved_tf(saved_term_lines(lines)), "saved-terms")
+    frequencies = _save_document_frequencies(stagestats.saved_df(tf), f"{output.rstrip('/')}/df")
+    # One row a folder.
+    sizes = F.broadcast(stage_src.read_saved_sizes(spark, saved))
+    return _save_scored_lines(tf.join(frequencies, ["dir", "term"]).join(sizes, "dir"), f"{output.rstrip('/')}/scored")
+
+
 def corpus_lines_out(scored: DataFrame) -> DataFrame:
     """doc_id, line = doc_id, a tab and the formatted entries."""
     vectors = tfidf.tfidf_vectors(scored)

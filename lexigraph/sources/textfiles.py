@@ -22,7 +22,7 @@ COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst)$"
 BOM = "﻿"
 
 
-def _decoded_path(col: Column) -> Column:
+def decoded_path(col: Column) -> Column:
     # Spark reports file paths as URIs; undo the percent-encoding but keep '+'.
     return F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
 
@@ -38,7 +38,7 @@ def files_with_bom(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
     sizes = (
         lines.select(
-            _decoded_path(F.col("_metadata.file_path")).alias("path"),
+            decoded_path(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_size").alias("size"),
             (F.octet_length("value") + 1).cast("bigint").alias("read"),
         )
@@ -58,7 +58,7 @@ def read_text_folder(spark: SparkSession, path: str, *, lf_only: bool = False) -
     if lf_only:
         reader = reader.option("lineSep", "\n")
     raw = reader.text(path).select(
-        _decoded_path(F.col("_metadata.file_path")).alias("_path"),
+        decoded_path(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
