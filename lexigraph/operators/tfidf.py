@@ -129,21 +129,25 @@ def repeated_ids(docs: DataFrame) -> DataFrame:
 TOP_K_SPLITS = 64
 
 
-def top_documents_per_term(scores: DataFrame, k: int = 10, splits: int = TOP_K_SPLITS) -> DataFrame:
-    """term, rank_pos, doc_id, score for each term's ``k`` best-scoring documents.
+def best_documents(scores: DataFrame, group: str, k: int, splits: int = TOP_K_SPLITS) -> DataFrame:
+    """The ``k`` best-scoring rows of each ``group``, with their rank_pos.
 
-    Two rounds: the top k within (term, hash of doc_id mod ``splits``), then
-    the top k of those at most ``splits * k`` rows per term.  Ties order by
+    Two rounds: the top k within (group, hash of doc_id mod ``splits``), then
+    the top k of those at most ``splits * k`` rows per group.  Ties order by
     doc_id; scores equal to ten significant digits tie.
     """
     order = [F.desc(tie_key(F.col("score"))), F.asc("doc_id")]
-    salted = scores.select("term", "doc_id", "score").withColumn(
-        "_split", F.pmod(F.xxhash64("doc_id"), F.lit(splits))
-    )
-    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy("term", "_split").orderBy(*order)))
+    salted = scores.withColumn("_split", F.pmod(F.xxhash64("doc_id"), F.lit(splits)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_split").orderBy(*order)))
     kept = first.filter(F.col("_r") <= k).drop("_r", "_split")
-    final = kept.withColumn("rank_pos", F.row_number().over(Window.partitionBy("term").orderBy(*order)))
-    return final.filter(F.col("rank_pos") <= k).select("term", F.col("rank_pos").cast("int"), "doc_id", "score")
+    final = kept.withColumn("rank_pos", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return final.filter(F.col("rank_pos") <= k)
+
+
+def top_documents_per_term(scores: DataFrame, k: int = 10, splits: int = TOP_K_SPLITS) -> DataFrame:
+    """term, rank_pos, doc_id, score for each term's ``k`` best-scoring documents."""
+    best = best_documents(scores.select("term", "doc_id", "score"), "term", k, splits)
+    return best.select("term", "rank_pos", "doc_id", "score")
 
 
 def cooccurrences(terms: DataFrame, line: tuple[str, ...], reach: int = 4) -> DataFrame:

@@ -16,6 +16,7 @@ from lexigraph.operators import stagestats, tfidf, words
 from lexigraph.operators.iterate import RankIteration
 from lexigraph.operators.ordering import with_global_position
 from lexigraph.operators.refresh import RankRefresh, changed_lines, newest_changes
+from lexigraph.operators.search import search
 from lexigraph.operators.segment import segment_with_lexicon
 from lexigraph.operators.storage import file_inventory, merge_plan
 from lexigraph.plans import corpus as corpus_plan
@@ -335,6 +336,16 @@ def rank_refresh_job(spark: SparkSession, tables: str, output: str | None = None
     return ranks.select("id", "rank", "old_rank")
 
 
+# -- search ------------------------------------------------------------------
+
+
+def corpus_search_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Answer a batch of searches with the ten best documents each, written as a table and returned."""
+    queries, lexicon = read_table(spark, tables, "search_queries"), read_table(spark, tables, "lexicon")
+    answers = search(queries, lexicon, corpus_plan.tfidf_scores(spark, tables))
+    return write_table(answers, output or scratch_path(spark, "search-answers"))
+
+
 # -- storage -----------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import lines as line_ops
-from lexigraph.operators import sketches, words
+from lexigraph.operators import phrases, sketches, words
 from lexigraph.session import read_table, scratch_path
 from lexigraph.sources.lines import distinct_lines, distinct_lines_with_copies
 from lexigraph.sources.tables import write_table
@@ -77,3 +77,8 @@ def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
 def approx_heavy_words(spark: SparkSession, tables: str) -> DataFrame:
     toks = text_lines(spark, tables).select(F.explode(words.space_words_col()).alias("word"))
     return sketches.heavy_hitters(toks, HEAVY_SHARE, HEAVY_TOLERANCE)
+
+
+def frequent_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Set expressions, templates and boilerplate: phrases of any length with ten places or more."""
+    return phrases.frequent_phrases(text_lines(spark, tables))
