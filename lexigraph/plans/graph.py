@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexigraph.operators import graph as graph_ops
+from lexigraph.operators.communities import link_communities as communities
 from lexigraph.operators.hubs import hubs_and_authorities as hub_scores
 from lexigraph.operators.iterate import RankIteration
 from lexigraph.operators.reach import strongly_connected
@@ -136,3 +137,8 @@ def hubs_and_authorities(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_triangles(spark: SparkSession, tables: str) -> DataFrame:
     return triangle_counts(saved_lines(spark, tables))
+
+
+def link_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of pages that link to each other far more than to the rest."""
+    return communities(saved_lines(spark, tables))
