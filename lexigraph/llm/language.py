@@ -5,7 +5,8 @@ A word can be cut into pieces in many ways; the forward algorithm adds up the
 probabilities of all of them, so no single segmentation has to be chosen.  The
 probabilities are learned from labelled texts by expectation maximisation:
 word counts per language are gathered over all texts with partial aggregation,
-and each round sums the expected uses of every piece over all segmentations.
+each round sums the expected uses of every piece over all segmentations, and
+rounds go on until the likelihood of the words settles.
 
 A text's score is the posterior probability of the winning language under
 equal priors.
@@ -19,6 +20,7 @@ is ``und``.
 from __future__ import annotations
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
@@ -34,24 +36,27 @@ from lexigraph.session import stage_table
 
 PIECE_FILE = "byte_bpe_multi_50k.tiktoken"
 UNKNOWN = "und"
-LONGEST_PIECE = 8
-ROUNDS = 1
+# Words are runs of lower-case letters after a space, so no other piece can be part of one.
+IN_WORD = re.compile(rb" ?[a-z\x80-\xff]*")
+# Learning ends once a round raises the log-likelihood by a smaller share than this.
+SETTLED = 0.01
 # Multiplier of the rolling hash, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
-# Words scored at a time, and words remembered by a Python process.
+# Words scored at a time, cells of their common table, and words remembered by a Python process.
 BATCH = 1 << 13
+CELLS = 1 << 24
 CACHED = 250_000
 # Added to every piece's expected count.
 SMOOTHING = 0.1
 
 
 class Pieces:
-    """The pieces of a rank file up to ``LONGEST_PIECE`` bytes, found by a rolling hash."""
+    """The pieces of a rank file that can occur in a word, found by a rolling hash."""
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as lines:
-            found = [p for p in (base64.b64decode(line.split()[0]) for line in lines) if len(p) <= LONGEST_PIECE]
-        self.count = len(found)
+            found = [p for p in (base64.b64decode(line.split()[0]) for line in lines) if IN_WORD.fullmatch(p)]
+        self.count, self.longest = len(found), max(map(len, found))
         hashes = np.array([reduce(lambda h, byte: (h * BASE + byte + 1) % 2**64, p, 0) for p in found], np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
@@ -74,6 +79,23 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+def batches_of(words: list[str], known: Pieces) -> Iterator[slice]:
+    """Cuts ``words``, shortest first, into runs whose common table stays within ``CELLS``."""
+    start = 0
+    while start < len(words):
+        size = min(BATCH, len(words) - start)
+        while size > 1 and size * _cells(words[start + size - 1], known) > CELLS:
+            size //= 2
+        yield slice(start, start + size)
+        start += size
+
+
+def _cells(word: str, known: Pieces) -> int:
+    """The most cells that a word needs, at four bytes a letter."""
+    width = 4 * len(word) + 2
+    return width * min(width, known.longest + 1)
+
+
 def lattice(words: list[str], known: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The piece that ends at byte ``t`` of a word with length ``k``, or -1, at [t, k, word]; and the words' lengths.
 
@@ -87,8 +109,9 @@ def lattice(words: list[str], known: Pieces) -> tuple[np.ndarray, np.ndarray]:
     so_far = np.zeros((width + 1, len(coded)), np.uint64)
     for t in range(width):
         so_far[t + 1] = so_far[t] * np.uint64(BASE) + text[:, t]
-    table = np.full((width + 1, LONGEST_PIECE + 1, len(coded)), -1, np.int32)
-    for k in range(1, min(width, LONGEST_PIECE) + 1):
+    longest = min(width, known.longest)
+    table = np.full((width + 1, longest + 1, len(coded)), -1, np.int32)
+    for k in range(1, longest + 1):
         hashes = so_far[k:] - so_far[:-k] * np.uint64(pow(BASE, k, 2**64))
         inside = np.arange(k, width + 1)[:, None] <= lengths
         table[k:, k] = np.where(inside, known.numbers(hashes), -1)
@@ -120,8 +143,8 @@ def forward(table: np.ndarray, model: np.ndarray) -> np.ndarray:
     return alpha
 
 
-def expected_counts(words: list[str], languages: np.ndarray, counts: np.ndarray, model: np.ndarray, known: Pieces) -> np.ndarray:
-    """Expected uses of every piece, by language, over all segmentations of counted words."""
+def expected_counts(words: list[str], languages: np.ndarray, counts: np.ndarray, model: np.ndarray, known: Pieces) -> tuple[np.ndarray, float]:
+    """Expected uses of every piece, by language, over all segmentations of counted words; and the words' log-likelihood."""
     table, lengths = lattice(words, known)
     # Each word counts for one language only, whose probabilities are picked as they are needed.
     size, every = len(words), np.arange(len(words))
@@ -144,7 +167,8 @@ def expected_counts(words: list[str], languages: np.ndarray, counts: np.ndarray,
         np.add.at(ending, (t - k, rows), used)
         cells.append(cell)
         uses.append(used)
-    return np.bincount(np.concatenate(cells), np.concatenate(uses), model.size).reshape(model.shape)
+    expected = np.bincount(np.concatenate(cells), np.concatenate(uses), model.size).reshape(model.shape)
+    return expected, float(alpha[lengths, every] @ counts)
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
@@ -174,9 +198,13 @@ def learn(labelled: DataFrame, path: str, text_col: str = "text", lang_col: str
     words = stage_table(count_words(texts), "word-counts")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     model = np.full((pieces(path).count, len(languages)), 1.0 / pieces(path).count)
-    for _ in range(ROUNDS if languages else 0):
+    before, likelihood = -np.inf, -np.inf
+    while languages and (np.isinf(before) or likelihood - before > SETTLED * abs(before)):
+        before = likelihood
         # One row per used piece and language: bounded by the vocabulary.
-        uses = _expected(words, languages, model, path).groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
+        found = _expected(words, languages, model, path).groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
+        likelihood = found.loc[found["piece"] < 0, "uses"].sum()
+        uses = found[found["piece"] >= 0]
         counts = np.full(model.shape, SMOOTHING)
         counts[uses["piece"], uses["language"]] += uses["uses"]
         model = counts / counts.sum(0)
@@ -184,19 +212,23 @@ def learn(labelled: DataFrame, path: str, text_col: str = "text", lang_col: str
 
 
 def _expected(words: DataFrame, languages: list[str], model: np.ndarray, path: str) -> DataFrame:
+    """piece, language, uses; the rows of piece -1 hold the log-likelihood instead."""
     shared = words.sparkSession.sparkContext.broadcast(model)
     number = {lang: i for i, lang in enumerate(languages)}
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        uses = np.zeros(shared.value.shape)
+        uses, likelihood = np.zeros(shared.value.shape), 0.0
         for batch in batches:
             batch = batch.iloc[np.argsort(batch["word"].str.len())]
-            for i in range(0, len(batch), BATCH):
-                some = batch.iloc[i : i + BATCH]
+            for part in batches_of(batch["word"].tolist(), pieces(path)):
+                some = batch.iloc[part]
                 of = some["lang"].map(number).to_numpy()
-                uses += expected_counts(some["word"].tolist(), of, some["n"].to_numpy(), shared.value, pieces(path))
+                expected, fit = expected_counts(some["word"].tolist(), of, some["n"].to_numpy(), shared.value, pieces(path))
+                uses += expected
+                likelihood += fit
         piece, language = np.nonzero(uses)
         yield pd.DataFrame({"piece": piece, "language": language, "uses": uses[piece, language]})
+        yield pd.DataFrame({"piece": [-1], "language": [0], "uses": [likelihood]})
 
     return words.mapInPandas(expect, "piece long, language long, uses double")
 
@@ -222,8 +254,8 @@ class Scorer:
         # Words of like length waste no room in a common table.
         new = sorted({words[i] for i in missing}, key=len)
         found = [self.scores]
-        for i in range(0, len(new), BATCH):
-            table, lengths = lattice(new[i : i + BATCH], self.known)
+        for part in batches_of(new, self.known):
+            table, lengths = lattice(new[part], self.known)
             found.append(forward(table, self.model)[lengths, np.arange(len(lengths))])
         self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
         self.scores = np.concatenate(found)

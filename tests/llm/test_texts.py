@@ -58,7 +58,8 @@ def test_round_trip_keeps_offsets_and_extra_columns(spark, rank_file):
 def test_forward_sums_all_segmentations():
     path = os.path.join(os.environ["TOKENIZER_DIR"], language.PIECE_FILE)
     with open(path, "rb") as lines:
-        known = [p for p in (base64.b64decode(line.split()[0]) for line in lines) if len(p) <= language.LONGEST_PIECE]
+        vocabulary = [base64.b64decode(line.split()[0]) for line in lines]
+    known = [p for p in vocabulary if language.IN_WORD.fullmatch(p)]
     numbers = {p: i for i, p in enumerate(known)}
     model = np.random.default_rng(0).random((len(known), 2))
 
@@ -68,7 +69,9 @@ def test_forward_sums_all_segmentations():
             sums.append(sum((sums[s] * model[numbers[word[s:end]]] for s in range(end) if word[s:end] in numbers), np.zeros(2)))
         return sums[-1]
 
-    words = ["a", "the", "straße", "ciónmente", "數據"]
+    words = ["a", "the", "straße", "ciónmente", "數據", "internationalisation"]
+    coded = [b" " + w.encode() for w in words]
+    assert all(p in numbers for p in vocabulary if any(p in w for w in coded))
     table, lengths = language.lattice(words, language.pieces(path))
     sums = np.exp(language.forward(table, model)[lengths, np.arange(len(words))])
     assert np.allclose(sums, [all_ways(b" " + w.encode()) for w in words])
