@@ -62,8 +62,8 @@ NEW_NUMBERS = [
 ]
 # Characters scanned at a time, pieces remembered, and length from which
 # merging uses a heap.
-BLOCK = 1 << 20
-CACHED = 250_000
+BLOCK = 1 << 19
+CACHED = 100_000
 LONG_PIECE = 64
 
 
@@ -372,6 +372,8 @@ def _with_columns(
                 texts = part.column(len(others)).fill_null("").dictionary_encode()
                 made = make(words, texts.dictionary.to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(others)], *[m.take(texts.indices) for m in made]], [*others, *new])
+        # Freed buffers go back to the system, as the process waits for other work with what it holds.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([*[docs.schema[c] for c in others], *fields])
     return docs.select(*[F.col(f"`{c}`") for c in others], F.col(text_col).alias("text")).mapInArrow(added, schema)

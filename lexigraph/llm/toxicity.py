@@ -45,9 +45,9 @@ WINDOWS_PER_TEXT, BATCH, EPOCHS, RATE = 12, 256, 4, 0.01
 # Small samples are read more often, until the network has taken so many steps.
 STEPS = 200
 # Words remembered by a Python process, and windows scored at a time.
-CACHED, SCORED = 250_000, 2048
+CACHED, SCORED = 100_000, 2048
 # Characters of text that are split into words at a time.
-CHARACTERS = 1 << 19
+CHARACTERS = 1 << 18
 
 
 @dataclass
@@ -348,5 +348,7 @@ def scorer(spark: SparkSession, network: Network | None) -> Callable[[Column], C
                 odds = network.slope * model.highest(list(words.values())) + network.offset
                 scores[list(words)] = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
             yield pd.Series(scores)
+            # Freed buffers go back to the system, as the process waits for other work with what it holds.
+            pa.default_memory_pool().release_unused()
 
     return score
