@@ -1,8 +1,8 @@
 """Queries over ``rank_lines``: adjacency lines ``id rank link ...``.
 
 Only valid lines take part (at least two fields, the second a decimal
-number); malformed lines are reported by :func:`validate_rank_lines` and,
-in the strict scan, stop the job.
+number); malformed lines are reported by :func:`validate_rank_lines`.  In the
+strict scan of a saved graph they stop the job.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def adjacency_scan(spark: SparkSession, tables: str) -> DataFrame:
-    return adjacency.strict_graph_lines(rank_lines(spark, tables))
+    """The saved graph as typed rows; a malformed line fails the job, since a rank run wrote every line."""
+    return adjacency.strict_graph_lines(read_table(spark, tables, "saved_graph"))
 
 
 def validate_rank_lines(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:

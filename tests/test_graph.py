@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import graph
 from lexigraph.operators.iterate import RankIteration
+from lexigraph.plans.graph import adjacency_scan
 from lexigraph.sources.adjacency import graph_lines, strict_graph_lines, validate_rank_lines
 
 LINE_SCHEMA = "file_name string, line_no bigint, value string"
@@ -36,6 +37,13 @@ def test_strict_scan_names_the_bad_line(spark):
         strict_graph_lines(rank_lines(spark, "A 1 B\nB x\n")).collect()
 
 
+def test_strict_scan_reads_the_saved_graph(spark, tmp_path):
+    rank_lines(spark, "A n/a B\n").write.parquet(str(tmp_path / "rank_lines.parquet"))
+    rank_lines(spark, "A 1 B B\nB 2\n").write.parquet(str(tmp_path / "saved_graph.parquet"))
+    rows = adjacency_scan(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.line_no, r.id, r.rank, r.links) for r in rows] == [(1, "A", 1.0, ["B", "B"]), (2, "B", 2.0, [])]
+
+
 def test_first_step_edge_cases(spark):
     lines = graph_lines(rank_lines(spark, EDGES))
     step = graph.pagerank_step(lines).collect()
