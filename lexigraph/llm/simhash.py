@@ -146,7 +146,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         for mask, low in zip(masks, lows)
     ) + " END"
     close = F.expr(f"a < b AND bit_count({differing}) <= {max_bits} AND {speaks}")
-    return left.join(right, ["bit", "key"]).where(close).select("a", "b")
+    # The planner takes the variants to be as few as the fingerprints and would send them all to every task.
+    return left.join(right.hint("merge"), ["bit", "key"]).where(close).select("a", "b")
 
 
 def _unsigned(value: int) -> int:

@@ -60,6 +60,12 @@ def test_fingerprints_and_links_equal_brute_force(spark):
         assert simhash.fingerprint(text) == brute_fingerprint(text)
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, tmp_out):
+    spark.range(1000).select(F.xxhash64("id").alias("simhash")).write.parquet(tmp_out)
+    links = simhash.linked_fingerprints(spark.read.parquet(tmp_out))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(spark):
     base = " ".join(f"word{i}" for i in range(3000))
     rows = [(9, base, "s"), (7, base + " more", "s"), (8, base.upper(), "s"), *ODD]
