@@ -17,16 +17,24 @@ w over all u; the first term is computed once.
 
 Layout for scale: edges are written once, bucketed by source and salt.  A
 source has one salt for every ``LINKS_PER_SALT`` links, so the edges of a hub
-lie in many buckets and its inflow row is repeated once per salt.  The number
+lie in many buckets and its inflow row is repeated once per salt; without hubs
+the salt is left out, and sums stay where they are for the next update.  Between
+updates nodes go by number, as ids may be long.  The number
 of salts travels with the edges' targets, so an update reads the inflow once:
 the plan of a chain of updates grows by the same few steps with each.  Blocks
 of updates run as one job; each block's result is written to the shared
 checkpoint folder, which cuts lineage and survives lost executors.
+
+The fixed point does not need every node in every update: there, nodes pass on
+only what they have gained since they last did, and wait while that is little.
+The edges hold one more row per node, from it to itself with share 0, which
+carries the node's own values through such an update.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +45,8 @@ from lexigraph.session import scratch_path, shuffle_partitions, stage_table
 LINKS_PER_SALT = 10_000
 # Updates that run as one job.
 BLOCK = 8
+# Nodes wait while they hold less than this part of what a node holds on average.
+WAIT = 0.3
 # Relative change of a sum that rounding alone may cause.
 NOISE = 1e-12
 
@@ -62,34 +72,47 @@ class RankIteration:
         )
         nodes = own.unionByName(seen).groupBy("id").agg(F.sum("k").alias("k"), F.sum("rank").alias("rank0"))
         salts = F.greatest(F.lit(1), F.ceil(F.col("k") / links_per_salt)).cast("int")
-        self.nodes = stage_table(nodes.withColumn("salts", salts), "graph-nodes")
-        self.node_count = self.nodes.count()
+        numbered = nodes.withColumns({"salts": salts, "node": F.monotonically_increasing_id()})
+        self.nodes = stage_table(numbered, "graph-nodes")
+        self.node_count, most = self.nodes.agg(F.count(F.lit(1)), F.max("salts")).first()
+        self.keys = ["src", "salt"] if (most or 1) > 1 else ["src"]
         if teleport is None:
             self.constant = (1.0 - damping) / self.node_count if self.node_count else 0.0
         else:
             self.constant = (1.0 - damping) * teleport
         self._table = f"lexigraph_edges_{uuid.uuid4().hex}"
-        self.edges = self._write_edges()
-        self.base = stage_table(self._teleport_inflow(), "teleport-inflow")
+        self.passages = self._write_edges()
+        self.edges = self.passages.where("w > 0")
+
+    @cached_property
+    def base(self) -> DataFrame:
+        return stage_table(self._teleport_inflow(), "teleport-inflow")
 
     def _teleport_inflow(self) -> DataFrame:
         """Inflow from ranks that hold their teleport term only."""
-        return self.edges.groupBy(F.col("dst").alias("id")).agg(
+        return self.edges.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(self.constant) * F.sum("w")).alias("inflow"), F.max("dst_salts").alias("salts")
         )
 
     def _write_edges(self) -> DataFrame:
-        """src, salt, dst, w, dst_salts: distinct edges with their share of the source's links."""
+        """src, salt, dst, w, dst_salts: distinct edges with their share of the source's links, and each node's row to itself."""
         links = link_targets(self.lines, F.col("id").alias("src"))
         edges = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links"))
-        sources = self.nodes.where("k > 0").select(F.col("id").alias("src"), "k", "salts")
-        targets = self.nodes.select(F.col("id").alias("dst"), F.col("salts").alias("dst_salts"))
+        sources = self.nodes.where("k > 0").select(F.col("id").alias("src"), F.col("node").alias("from"), "k", "salts")
+        targets = self.nodes.select(F.col("id").alias("dst"), F.col("node").alias("to"), F.col("salts").alias("dst_salts"))
         weighted = edges.join(sources, "src").join(targets, "dst").select(
-            "src", F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"), "dst", (F.col("links") / F.col("k")).alias("w"), "dst_salts"
+            F.col("from").alias("src"),
+            F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"),
+            F.col("to").alias("dst"),
+            (F.col("links") / F.col("k")).alias("w"),
+            "dst_salts",
+        )
+        own = self.nodes.select(
+            F.col("node").alias("src"), F.lit(0).alias("salt"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.col("salts").alias("dst_salts")
         )
         (
-            weighted.repartition(self.partitions, "src", "salt")
-            .write.bucketBy(self.partitions, "src", "salt")
+            weighted.unionByName(own).repartition(self.partitions, *self.keys)
+            .write.bucketBy(self.partitions, *self.keys)
             .option("path", scratch_path(self.spark, "edges"))
             .saveAsTable(self._table)
         )
@@ -99,29 +122,33 @@ class RankIteration:
         """Drop the catalog entry of the edges; nothing that was returned reads them."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._table}")
 
-    # -- inflow is (id, inflow, salts) over nodes that receive links -----------
+    def _salted(self, rows: DataFrame, *values: str) -> DataFrame:
+        """``values`` of ``rows`` (node, salts, ...) for every bucket that holds edges of their node."""
+        src = F.col("node").alias("src")
+        if self.keys == ["src"]:
+            return rows.select(src, *values)
+        return rows.select(src, *values, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+
+    # -- inflow is (node, inflow, salts) over nodes that receive links -----------
 
     def first_inflow(self) -> DataFrame:
         """Inflow of the first update, one share per line."""
-        return line_inflow(self.lines).join(self.nodes.select("id", "salts"), "id")
+        return line_inflow(self.lines).join(self.nodes.select("id", "node", "salts"), "id").drop("id")
 
     def step(self, inflow: DataFrame) -> DataFrame:
         """The next inflow (lazy)."""
-        salted = inflow.select(
-            F.col("id").alias("src"), "inflow", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-        )
         # Hash the node-sized inflow and stream the edges past it: the edge
         # table is neither sorted nor shuffled.
-        moved = self.edges.join(salted.hint("shuffle_hash"), ["src", "salt"]).select(
-            F.col("dst").alias("id"),
+        moved = self.edges.join(self._salted(inflow, "inflow").hint("shuffle_hash"), self.keys).select(
+            F.col("dst").alias("node"),
             (F.lit(self.damping) * F.col("w") * F.col("inflow")).alias("inflow"),
             F.col("dst_salts").alias("salts"),
         )
-        return self.base.unionByName(moved).groupBy("id").agg(F.sum("inflow").alias("inflow"), F.max("salts").alias("salts"))
+        return self.base.unionByName(moved).groupBy("node").agg(F.sum("inflow").alias("inflow"), F.max("salts").alias("salts"))
 
     def ranks(self, inflow: DataFrame) -> DataFrame:
         """id, rank for every node from an inflow table."""
-        return self.nodes.select("id").join(inflow, "id", "left").select("id", self._rank(F.col("inflow")).alias("rank"))
+        return self.nodes.select("id", "node").join(inflow, "node", "left").select("id", self._rank(F.col("inflow")).alias("rank"))
 
     def _rank(self, inflow):
         return F.lit(self.constant) + F.lit(self.damping) * F.coalesce(inflow, F.lit(0.0))
@@ -136,11 +163,11 @@ class RankIteration:
         terms, which on a hub may be more than any fixed limit, so changes
         below ``NOISE`` of a node's own inflow count as none.
         """
-        old = before.select("id", F.col("inflow").alias("old"))
+        old = before.select("node", F.col("inflow").alias("old"))
         new, old_inflow = F.coalesce("inflow", F.lit(0.0)), F.coalesce("old", F.lit(0.0))
         moved = F.abs(new - old_inflow)
         seen = F.when(moved > NOISE * F.greatest(F.abs(new), F.abs(old_inflow)), moved).otherwise(0.0)
-        return after.join(old, "id", "full").select((F.lit(self.damping) * seen).alias("change"))
+        return after.join(old, "node", "full").select((F.lit(self.damping) * seen).alias("change"))
 
     def run_steps(self, steps: int) -> DataFrame:
         """id, rank after exactly ``steps`` updates, the first from the lines."""
@@ -159,7 +186,7 @@ class RankIteration:
     def history(self, steps: int) -> DataFrame:
         """step, total_rank, l1_change for steps 1..``steps``."""
         inflow = self._saved(self.first_inflow())
-        start = self.nodes.select("id", F.coalesce("rank0", F.lit(0.0)).alias("rank0")).join(inflow, "id", "left")
+        start = self.nodes.select("node", F.coalesce("rank0", F.lit(0.0)).alias("rank0")).join(inflow, "node", "left")
         moved = start.agg(F.sum(F.abs(self._rank(F.col("inflow")) - F.col("rank0")))).first()[0]
         rows = [(1, self._total(inflow), moved or 0.0)]
         for number in range(2, steps + 1):
@@ -173,25 +200,62 @@ class RankIteration:
     def _total(self, inflow: DataFrame) -> float:
         return self.node_count * self.constant + self.damping * (inflow.agg(F.sum("inflow")).first()[0] or 0.0)
 
+    def _pass_on(self, held: DataFrame, least: float) -> DataFrame:
+        """One update of ``held`` (node, rank, rest, salts): rests above ``least`` join their node's rank and go down its links."""
+        goes = F.abs("rest") > least
+        salted = self._salted(held, "rank", "rest")
+        own = F.col("w") == 0
+        moved = self.passages.join(salted.hint("shuffle_hash"), self.keys).where(own | goes).select(
+            F.col("dst").alias("node"),
+            F.when(own, F.col("rank") + F.when(goes, F.col("rest")).otherwise(0.0)).otherwise(0.0).alias("rank"),
+            F.when(~own, F.lit(self.damping) * F.col("w") * F.col("rest")).when(goes, 0.0).otherwise(F.col("rest")).alias("rest"),
+            F.col("dst_salts").alias("salts"),
+        )
+        return self._summed(moved)
+
+    @staticmethod
+    def _summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("node").agg(F.sum("rank").alias("rank"), F.sum("rest").alias("rest"), F.max("salts").alias("salts"))
+
+    def _balanced(self, held: DataFrame) -> tuple[DataFrame, float, float]:
+        """``held`` with all ranks scaled so that the rests cancel out, if that makes them smaller; their mean and greatest size."""
+
+        def sizes(df: DataFrame) -> tuple:
+            return df.agg(F.avg(F.abs("rest")), F.max(F.abs("rest")), F.avg("rest")).first()
+
+        mean, most, surplus = sizes(held)
+        if most is None or surplus >= self.constant:
+            return held, mean or 0.0, most or 0.0
+        # Ranks (1 + s) * r leave the rests (1 + s) * rest - s * c, whose sum is 0 for this s.
+        s = surplus / (self.constant - surplus)
+        scaled = held.withColumns({"rank": F.col("rank") * (1 + s), "rest": F.col("rest") * (1 + s) - s * self.constant})
+        scaled_mean, scaled_most, _ = sizes(scaled)
+        return (scaled, scaled_mean, scaled_most) if scaled_mean < mean else (held, mean, most)
+
     def converge(self, rel_tol: float = 5e-7) -> tuple[DataFrame, int]:
         """id, rank at the fixed point, and the number of updates taken.
 
-        No rank is below the teleport term c, and the update is linear with
-        non-negative weights.  If one update moves no node by more than
-        e * c, all later ones together move no node by more than e times its
-        rank, so the largest change of a single node tells when to stop,
+        A node's rest is what one more update would add to its rank.  The update
+        is linear with non-negative weights, and passing on the teleport term c
+        from every node gives the ranks themselves.  So if no rest is larger than
+        e * c, all of them together move no node by more than e times its rank,
         whatever the size of the graph.
         """
-        limit = rel_tol * self.constant / (1.0 + rel_tol)
-        inflow, number = self._saved(self.first_inflow()), 1
-        while True:
-            for _ in range(BLOCK - 1):
-                inflow = self.step(inflow)
-            before = self._saved(inflow)
-            inflow = self._saved(self.step(before))
+        limit = rel_tol * self.constant
+        held = self.nodes.select("node", F.lit(0.0).alias("rank"), F.lit(self.constant).alias("rest"), "salts")
+        number, mean, most = 0, self.constant, self.constant
+        while most > limit:
+            least = max(limit, WAIT * mean)
+            goes = F.abs("rest") > least
+            passed = held.where(goes).withColumn("rank", F.lit(0.0))
+            for _ in range(BLOCK):
+                passed = self._pass_on(passed, least)
+            waiting = held.withColumn("rest", F.when(goes, 0.0).otherwise(F.col("rest")))
+            held, mean, most = self._balanced(stage_table(self._summed(waiting.unionByName(passed)), "held-ranks"))
             number += BLOCK
-            if (self._changes(before, inflow).agg(F.max("change")).first()[0] or 0.0) <= limit:
-                return self._finish(inflow), number
+        self.close()
+        ranks = held.select("node", (F.col("rank") + F.col("rest")).alias("rank"))
+        return self.nodes.select("id", "node").join(ranks, "node").select("id", "rank"), number
 
     def with_links(self, ranks: DataFrame) -> DataFrame:
         """id, rank, links for every node."""

@@ -45,12 +45,12 @@ class RankRefresh(RankIteration):
 
     def _teleport_inflow(self) -> DataFrame:
         """What the old ranks miss, in the form that :meth:`step` adds to the corrections it passes on."""
-        known = self.nodes.select("id", "salts").join(self.old, "id", "left")
+        known = self.nodes.select("id", "node", "salts").join(self.old, "id", "left")
         self.start = stage_table(known.withColumn("rank", F.coalesce("old_rank", F.lit(self.constant))), "old-ranks")
-        salted = self.start.select(F.col("id").alias("src"), "rank", F.explode(F.expr("sequence(0, salts - 1)")).alias("salt"))
-        inflow = self.edges.join(salted.hint("shuffle_hash"), ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
+        salted = self._salted(self.start, "rank")
+        inflow = self.edges.join(salted.hint("shuffle_hash"), self.keys).groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
         missed = F.lit(self.constant) + F.lit(self.damping) * F.coalesce("inflow", F.lit(0.0)) - F.col("rank")
-        return self._clear(self.start.join(inflow, "id", "left").select("id", missed.alias("inflow"), "salts"))
+        return self._clear(self.start.join(inflow, "node", "left").select("node", missed.alias("inflow"), "salts"))
 
     def _clear(self, corrections: DataFrame) -> DataFrame:
         return corrections.where(F.abs("inflow") > FAINT * self.constant)
@@ -66,6 +66,6 @@ class RankRefresh(RankIteration):
             correction = self._saved(self._clear(self.step(before)))
             change = self._changes(before, correction).agg(F.max("change")).first()[0] or 0.0
         self.close()
-        return self.start.join(correction.select("id", "inflow"), "id", "left").select(
+        return self.start.join(correction.select("node", "inflow"), "node", "left").select(
             "id", (F.col("rank") + F.coalesce("inflow", F.lit(0.0))).alias("rank"), "old_rank", F.col("inflow").isNotNull().alias("moved")
         )

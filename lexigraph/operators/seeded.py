@@ -32,18 +32,18 @@ class SeededRanks(RankIteration):
 
     def _teleport_inflow(self) -> DataFrame:
         # Seeds that are no nodes of the graph are ignored.
-        self.seeds = stage_table(self.nodes.select("id").join(self.wanted, "id", "left_semi"), "seed-nodes")
+        self.seeds = stage_table(self.nodes.select("id", "node").join(self.wanted, "id", "left_semi").select("node"), "seed-nodes")
         count = self.seeds.count()
         self.share = (1.0 - self.damping) / count if count else 0.0
-        leaving = self.edges.join(self.seeds.withColumnRenamed("id", "src"), "src", "left_semi")
-        return leaving.groupBy(F.col("dst").alias("id")).agg(
+        leaving = self.edges.join(self.seeds.withColumnRenamed("node", "src"), "src", "left_semi")
+        return leaving.groupBy(F.col("dst").alias("node")).agg(
             (F.lit(self.share) * F.sum("w")).alias("inflow"), F.max("dst_salts").alias("salts")
         )
 
     def _settled(self, first: DataFrame, second: DataFrame, third: DataFrame, rel_tol: float, abs_tol: float) -> bool:
         """Whether the inflow after three successive blocks is close enough to the fixed point."""
-        joined = third.join(second.select("id", F.col("inflow").alias("b")), "id", "left").join(
-            first.select("id", F.col("inflow").alias("a")), "id", "left"
+        joined = third.join(second.select("node", F.col("inflow").alias("b")), "node", "left").join(
+            first.select("node", F.col("inflow").alias("a")), "node", "left"
         )
         b, a = F.coalesce("b", F.lit(0.0)), F.coalesce("a", F.lit(0.0))
         now, before = F.col("inflow") - b, b - a
@@ -69,6 +69,6 @@ class SeededRanks(RankIteration):
                 inflow = self.step(inflow)
             blocks = [*blocks[-2:], self._saved(inflow)]
         self.close()
-        marked = self.nodes.select("id").join(self.seeds.withColumn("is_seed", F.lit(True)), "id", "left")
+        marked = self.nodes.select("id", "node").join(self.seeds.withColumn("is_seed", F.lit(True)), "node", "left")
         rank = F.when(F.col("is_seed"), self.share).otherwise(0.0) + F.lit(self.damping) * F.coalesce("inflow", F.lit(0.0))
-        return marked.join(blocks[-1], "id", "left").select("id", F.coalesce("is_seed", F.lit(False)).alias("is_seed"), rank.alias("rank"))
+        return marked.join(blocks[-1], "node", "left").select("id", F.coalesce("is_seed", F.lit(False)).alias("is_seed"), rank.alias("rank"))

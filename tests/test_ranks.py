@@ -52,6 +52,15 @@ def test_one_very_high_rank_does_not_keep_the_update_running(spark):
     assert updates < 200 and ranks.where("id = 'hub'").first().rank == pytest.approx(solve(given, lambda i, n: 0.05)["hub"], rel=1e-6)
 
 
+def test_settled_nodes_stop_sending(spark):
+    it = RankIteration(spark.createDataFrame([("A", 1.0, ["B", "C"]), ("B", 1.0, ["C"])], LINES))
+    start = spark.createDataFrame([("A", 1.0, 0.5), ("B", 2.0, 1e-9)], "id string, rank double, rest double")
+    after = it._pass_on(it.nodes.select("id", "node", "salts").join(start, "id").drop("id"), 1e-6)
+    got = {r.id: (r.rank, r.rest) for r in it.nodes.select("id", "node").join(after, "node").collect()}
+    # A hands on all it has, B adds what it gets to what it holds back, C gets nothing from B.
+    assert got["A"] == (1.5, 0.0) and got["B"] == pytest.approx((2.0, 0.2 + 1e-9), abs=1e-12) and got["C"] == pytest.approx((0.0, 0.2))
+
+
 def test_refreshed_ranks(spark):
     rng = np.random.default_rng(1)
     sites = [[(f"s{s}p{i}", 0.0, [f"s{s}p{j}" for j in rng.integers(0, 30, rng.integers(0, 5))]) for i in range(30)] for s in range(10)]
