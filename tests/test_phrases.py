@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from lexigraph.operators import phrases
 from lexigraph.operators.phrases import frequent_phrases
 from lexigraph.plans import text
 
@@ -46,6 +47,16 @@ def test_phrases_equal_a_full_count(spark):
         assert found(spark, lines, least) == counted(lines, least)
 
 
+def test_only_places_that_may_recur_are_moved(spark, monkeypatch):
+    # Made-up lines: one expression among words that occur once each.
+    lines = [("f", f"a{i} b{i} c{i} d{i} set expression here again e{i} f{i} g{i}") for i in range(200)]
+    moved = []
+    frequent = phrases._frequent
+    monkeypatch.setattr(phrases, "_frequent", lambda places, least: moved.append(places.count()) or frequent(places, least))
+    assert found(spark, lines, 10) == {"set expression here again": (4, 200, 1)}
+    assert sum(moved) <= 210
+
+
 def test_no_phrases(spark):
     assert found(spark, [("f", "a b"), ("f", "c d")], 2) == {}
     assert found(spark, [("f", None)], 2) == {}
