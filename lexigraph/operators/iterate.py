@@ -36,7 +36,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lexigraph.operators.graph import DAMPING, TELEPORT, line_inflow, link_targets, merged_links
@@ -183,23 +183,42 @@ class RankIteration:
         self.close()
         return ranks
 
+    def _next_ranks(self, held: DataFrame) -> DataFrame:
+        """One update of ``held`` (node, rank, salts), with the ranks before it as ``old``.
+
+        A node's own row brings its teleport term and its old rank, so that old and
+        new ranks meet where the shares are summed, without a join.
+        """
+        shares = self.edges.join(self._salted(held, "rank").hint("shuffle_hash"), self.keys).select(
+            F.col("dst").alias("node"),
+            (F.lit(self.damping) * F.col("w") * F.col("rank")).alias("rank"),
+            F.lit(0.0).alias("old"),
+            F.col("dst_salts").alias("salts"),
+        )
+        own = held.select("node", F.lit(self.constant).alias("rank"), F.col("rank").alias("old"), "salts")
+        sums = [F.sum("rank").alias("rank"), F.sum("old").alias("old"), F.max("salts").alias("salts")]
+        return shares.unionByName(own).groupBy("node").agg(*sums)
+
     def history(self, steps: int) -> DataFrame:
         """step, total_rank, l1_change for steps 1..``steps``."""
-        inflow = self._saved(self.first_inflow())
-        start = self.nodes.select("node", F.coalesce("rank0", F.lit(0.0)).alias("rank0")).join(inflow, "node", "left")
-        moved = start.agg(F.sum(F.abs(self._rank(F.col("inflow")) - F.col("rank0")))).first()[0]
-        rows = [(1, self._total(inflow), moved or 0.0)]
-        for number in range(2, steps + 1):
-            after = self._saved(self.step(inflow))
-            rows.append((number, self._total(after), self._changes(inflow, after).agg(F.sum("change")).first()[0] or 0.0))
-            inflow = after
+        first = self.first_inflow().select("node", "inflow")
+        held = self.nodes.join(first, "node", "left").select(
+            "node", self._rank(F.col("inflow")).alias("rank"), F.coalesce("rank0", F.lit(0.0)).alias("old"), "salts"
+        )
+        sums = F.sum("rank").alias("total"), F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change")
+        rows = []
+        for number in range(1, steps + 1):
+            if not self.node_count:
+                rows.append((number, 0.0, 0.0))
+                continue
+            # Summed while the ranks are written, so that the old ones need not be.
+            seen = Observation()
+            held = self._next_ranks(stage_table(held.observe(seen, *sums).drop("old"), "ranks"))
+            rows.append((number, seen.get["total"], seen.get["change"]))
         self.close()
         # One row per step: a handful of numbers computed by the cluster.
         return self.spark.createDataFrame(rows, "step int, total_rank double, l1_change double")
 
-    def _total(self, inflow: DataFrame) -> float:
-        return self.node_count * self.constant + self.damping * (inflow.agg(F.sum("inflow")).first()[0] or 0.0)
-
     def _pass_on(self, held: DataFrame, least: float) -> DataFrame:
         """One update of ``held`` (node, rank, rest, salts): rests above ``least`` join their node's rank and go down its links."""
         goes = F.abs("rest") > least

@@ -122,6 +122,29 @@ def test_history_changes_shrink(spark):
         assert cur.l1_change <= 0.8 * prev.l1_change + 1e-12
 
 
+def test_history_brings_old_and_new_ranks_together_without_a_join(spark):
+    # A hub with more links than one salt takes, a dead end and a page without a line of its own.
+    given = [("hub", 2.0, ["a", "b", "c", "c", "hub"]), ("a", 1.0, ["hub"]), ("b", 0.5, [])]
+    it = RankIteration(spark.createDataFrame(given, "id string, rank double, links array<string>"), links_per_salt=2)
+    plan = it._next_ranks(it.nodes.select("node", F.lit(1.0).alias("rank"), "salts"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+    ranks, expected = {"hub": 2.0, "a": 1.0, "b": 0.5, "c": 0.0}, []
+    for step in range(1, 6):
+        new = dict.fromkeys(ranks, 0.05)
+        for page, _, links in given:
+            for target in links:
+                new[target] += 0.8 * ranks[page] / len(links)
+        expected.append((step, sum(new.values()), sum(abs(new[p] - ranks[p]) for p in ranks)))
+        ranks = new
+    found = sorted(map(tuple, it.history(5).collect()))
+    assert [pytest.approx(row) for row in expected] == found
+
+
+def test_history_of_an_empty_graph(spark):
+    it = RankIteration(spark.createDataFrame([], "id string, rank double, links array<string>"))
+    assert sorted(map(tuple, it.history(2).collect())) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
+
+
 def test_single_pattern_validity_matches_field_checks(spark, sf001, odd):
     for tables in (sf001, odd):
         raw = spark.read.parquet(f"{tables}/rank_lines.parquet")
